@@ -1,14 +1,18 @@
 """Many-to-one lookups of facts into dimension versions, with defaults on a miss.
 
 A lookup is a left equi-join on the key text plus a validity residual
-(position or event time). The dimension side is broadcast only after its
-row count is checked against a bound; above the bound the join shuffles on
-the key, and adaptive execution splits a hot key's fact partitions.
+(position or event time). The dimension side is broadcast only when its
+size is proven to be under a bound; above the bound the join shuffles on the
+key, and adaptive execution splits a hot key's fact partitions.
+
+Each lookup adds raw columns ``_{prefix}_*`` in a single join; callers read
+them through :func:`found`, :func:`attr`, :func:`found_or` and
+:func:`next_key` and project the output once at the end, which keeps the
+logical plan small however long the lookup chain.
 
 Miss semantics: a missing (or deleted) dimension row yields defaults, never
-a per-column coalesce, so a found row's null attribute stays null. The
-defaults of one lookup feed the next lookup as a null key, which finds
-nothing.
+a per-column coalesce, so a found row's null attribute stays null. A missed
+lookup passes a null key to the next one, which therefore finds nothing.
 """
 
 from __future__ import annotations
@@ -21,91 +25,68 @@ BROADCAST_ROWS_CONF = "tidemart.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-_BOUND_CHECKS: dict = {}
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    spark: SparkSession = df.sparkSession
     if max_rows is None:
-        max_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    memo = _BOUND_CHECKS.get((id(df), max_rows))
-    if memo is not None and memo[0] is df:
-        return memo[1]
-    result = df.limit(max_rows + 1).count() <= max_rows
-    _BOUND_CHECKS[(id(df), max_rows)] = (df, result)
-    return result
+        max_rows = broadcast_limit(df.sparkSession)
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def found(prefix: str) -> Column:
+    """The lookup found a present (not deleted) dimension row."""
+    return F.col(f"_{prefix}_vkey").isNotNull() & F.coalesce(~F.col(f"_{prefix}_deleted"), F.lit(False))
 
-    The bound is proven by counting at most ``max_rows + 1`` rows, so the check
-    itself stays cheap for a large side.
-    """
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
 
+def attr(prefix: str, name: str) -> Column:
+    """A looked-up attribute; null when the row was not found."""
+    return F.when(found(prefix), F.col(f"_{prefix}_a_{name}"))
 
-def _lookup(facts: DataFrame, versions: DataFrame, key: Column, prefix: str,
-            attrs: Sequence[str], residual) -> DataFrame:
-    key_col = f"_{prefix}_key"
-    facts = facts.withColumn(key_col, key)
-    side = versions.select(
-        F.col("dimKey").alias(f"_{prefix}_vkey"),
-        *[F.col(c).alias(f"_{prefix}_{c}") for c in versions.columns if c not in ("dimKey", "attrs")],
-        *[F.col(f"attrs.{a}").alias(f"_{prefix}_a_{a}") for a in attrs])
-    if is_bounded(versions):
-        side = F.broadcast(side)
-    cond = (F.col(key_col) == F.col(f"_{prefix}_vkey")) & residual(prefix)
-    joined = facts.join(side, cond, "left")
-    found = F.col(f"_{prefix}_vkey").isNotNull() & ~F.col(f"_{prefix}_deleted")
-    out = [F.col(c) for c in facts.columns if c != key_col]
-    out.append(F.coalesce(found, F.lit(False)).alias(f"{prefix}_found"))
-    out += [F.when(found, F.col(f"_{prefix}_a_{a}")).alias(f"{prefix}_{a}") for a in attrs]
-    return joined.select(*out)
 
+def found_or(prefix: str, name: str, default) -> Column:
+    """The looked-up attribute when its row was found (nulls kept), else ``default``."""
+    return F.when(found(prefix), F.col(f"_{prefix}_a_{name}")).otherwise(F.lit(default))
 
-def lookup_at_position(facts: DataFrame, versions: DataFrame, key: Column, pos: Column,
-                       prefix: str, attrs: Sequence[str]) -> DataFrame:
-    """Look up ``key`` in position versions as the dimension stood just before ``pos``.
 
-    Adds ``{prefix}_found`` and ``{prefix}_{attr}`` (null when not found).
-    """
-    pos_col = f"_{prefix}_at"
-    facts = facts.withColumn(pos_col, pos)
+def next_key(prefix: str, name: str) -> Column:
+    """Key text for the next lookup in a chain: null (finds nothing) when this row was missing."""
+    return attr(prefix, name).cast("string")
 
-    def residual(p: str) -> Column:
-        return ((F.col(f"_{p}_fromPos") < F.col(pos_col))
-                & (F.col(f"_{p}_toPos").isNull() | (F.col(pos_col) <= F.col(f"_{p}_toPos"))))
 
-    return _lookup(facts, versions, key, prefix, attrs, residual).drop(pos_col)
+def _side(versions: DataFrame, prefix: str, attrs: Sequence[str], broadcast: bool | None) -> DataFrame:
+    side = versions.select(
+        F.col("dimKey").alias(f"_{prefix}_vkey"),
+        *[F.col(c).alias(f"_{prefix}_{c}") for c in versions.columns if c not in ("dimKey", "attrs")],
+        *[F.col(f"attrs.{a}").alias(f"_{prefix}_a_{a}") for a in attrs])
+    if broadcast is None:
+        broadcast = is_bounded(versions)
+    return F.broadcast(side) if broadcast else side
 
 
-def lookup_at_time(facts: DataFrame, versions: DataFrame, key: Column, at: Column,
-                   prefix: str, attrs: Sequence[str]) -> DataFrame:
-    """Look up ``key`` in time versions as the dimension stood at epoch-millisecond ``at``."""
-    at_col = f"_{prefix}_at"
-    facts = facts.withColumn(at_col, at)
+def lookup_at_position(facts: DataFrame, versions: DataFrame, key: Column, pos: Column, prefix: str,
+                       attrs: Sequence[str], broadcast: bool | None = None) -> DataFrame:
+    """Look up ``key`` in position versions as the dimension stood just before ``pos``."""
+    side = _side(versions, prefix, attrs, broadcast)
+    cond = ((key == F.col(f"_{prefix}_vkey")) & (F.col(f"_{prefix}_fromPos") < pos)
+            & (F.col(f"_{prefix}_toPos").isNull() | (pos <= F.col(f"_{prefix}_toPos"))))
+    return facts.join(side, cond, "left")
 
-    def residual(p: str) -> Column:
-        return ((F.col(f"_{p}_fromTime") <= F.col(at_col))
-                & (F.col(f"_{p}_toTime").isNull() | (F.col(at_col) < F.col(f"_{p}_toTime"))))
 
-    return _lookup(facts, versions, key, prefix, attrs, residual).drop(at_col)
+def lookup_at_time(facts: DataFrame, versions: DataFrame, key: Column, at: Column, prefix: str,
+                   attrs: Sequence[str], broadcast: bool | None = None) -> DataFrame:
+    """Look up ``key`` in time versions as the dimension stood at epoch-millisecond ``at``."""
+    side = _side(versions, prefix, attrs, broadcast)
+    cond = ((key == F.col(f"_{prefix}_vkey")) & (F.col(f"_{prefix}_fromTime") <= at)
+            & (F.col(f"_{prefix}_toTime").isNull() | (at < F.col(f"_{prefix}_toTime"))))
+    return facts.join(side, cond, "left")
 
 
-def lookup_current(facts: DataFrame, current: DataFrame, key: Column, prefix: str,
-                   attrs: Sequence[str]) -> DataFrame:
-    """Look up ``key`` in the current state of a dimension (rows with dimKey and attrs)."""
+def lookup_current(facts: DataFrame, current: DataFrame, key: Column, prefix: str, attrs: Sequence[str],
+                   broadcast: bool | None = None) -> DataFrame:
+    """Look up ``key`` in the current state of a dimension (rows with ``dimKey`` and ``attrs``)."""
     versions = current.select("dimKey", F.lit(False).alias("deleted"), "attrs")
-    return _lookup(facts, versions, key, prefix, attrs, lambda p: F.lit(True))
-
-
-def found_or(prefix: str, attr: str, default) -> Column:
-    """The looked-up attribute when its row was found (nulls kept), else ``default``."""
-    return F.when(F.col(f"{prefix}_found"), F.col(f"{prefix}_{attr}")).otherwise(F.lit(default))
-
-
-def next_key(prefix: str, attr: str) -> Column:
-    """Key text for the next lookup in a chain: null (finds nothing) when this row was missing."""
-    return F.when(F.col(f"{prefix}_found"), F.col(f"{prefix}_{attr}").cast("string"))
+    side = _side(versions, prefix, attrs, broadcast)
+    return facts.join(side, key == F.col(f"_{prefix}_vkey"), "left")

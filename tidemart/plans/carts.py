@@ -15,10 +15,10 @@ from ..functions.location import split_location
 from ..functions.times import normalize_epoch_time
 from ..operators import iprange
 from ..operators.events import parse_cart_events as parse_messages
-from ..operators.lookups import found_or, lookup_at_time, next_key
+from ..operators.lookups import attr, found, found_or, lookup_at_time, next_key
 from ..schemas import CART_COLUMNS
 from ..sources.tables import read_table, require_table
-from .inputs import time_versions
+from .inputs import broadcastable, time_versions
 
 CART_DIMS = ("goods", "shops", "org", "goods_cats")
 
@@ -43,17 +43,24 @@ def cart_rejects(spark: SparkSession, base: str) -> DataFrame:
         F.lit("cart_messages").alias("topic"), "msgPartition", "msgOffset", F.col("json").alias("payload"), "reason")
 
 
-def widen_carts(events: DataFrame, versions: dict[str, DataFrame], prepared: DataFrame, zone: str = "UTC") -> DataFrame:
+def widen_carts(events: DataFrame, versions: dict[str, DataFrame], prepared: DataFrame, zone: str = "UTC",
+                broadcast: dict[str, bool] | None = None) -> DataFrame:
     """Add product, category, shop geography and client location to accepted cart events."""
     at = F.col("addTime")
+    b = broadcast or {}
     f = lookup_at_time(events, versions["goods"], F.col("goodsId"), at, "g",
-                       ["goodsName", "shopId", "goodsCatId", "shopPrice"])
-    f = lookup_at_time(f, versions["shops"], next_key("g", "shopId"), at, "s", ["shopId", "shopName", "areaId"])
-    f = lookup_at_time(f, versions["org"], next_key("s", "areaId"), at, "c", ["orgId", "orgName", "parentId"])
-    f = lookup_at_time(f, versions["org"], next_key("c", "parentId"), at, "r", ["orgId", "orgName"])
-    f = lookup_at_time(f, versions["goods_cats"], next_key("g", "goodsCatId"), at, "t3", ["catName", "parentId"])
-    f = lookup_at_time(f, versions["goods_cats"], next_key("t3", "parentId"), at, "t2", ["catName", "parentId"])
-    f = lookup_at_time(f, versions["goods_cats"], next_key("t2", "parentId"), at, "t1", ["catName"])
+                       ["goodsName", "shopId", "goodsCatId", "shopPrice"], b.get("goods"))
+    f = lookup_at_time(f, versions["shops"], next_key("g", "shopId"), at, "s", ["shopId", "shopName", "areaId"],
+                       b.get("shops"))
+    f = lookup_at_time(f, versions["org"], next_key("s", "areaId"), at, "c", ["orgId", "orgName", "parentId"],
+                       b.get("org"))
+    f = lookup_at_time(f, versions["org"], next_key("c", "parentId"), at, "r", ["orgId", "orgName"], b.get("org"))
+    f = lookup_at_time(f, versions["goods_cats"], next_key("g", "goodsCatId"), at, "t3", ["catName", "parentId"],
+                       b.get("goods_cats"))
+    f = lookup_at_time(f, versions["goods_cats"], next_key("t3", "parentId"), at, "t2", ["catName", "parentId"],
+                       b.get("goods_cats"))
+    f = lookup_at_time(f, versions["goods_cats"], next_key("t2", "parentId"), at, "t1", ["catName"],
+                       b.get("goods_cats"))
     f = iprange.geolocate(f, ip_to_number(F.col("ip")), prepared, "loc")
     province, city = split_location(F.col("loc_country"), "")
     no_goods = F.col("goodsId").isNull()
@@ -62,8 +69,8 @@ def widen_carts(events: DataFrame, versions: dict[str, DataFrame], prepared: Dat
         """A product field: '' for every product field when goodsId is null."""
         return F.when(no_goods, F.lit("")).otherwise(value)
 
-    def id_text(prefix: str, attr: str):
-        return product(F.when(F.col(f"{prefix}_found"), F.col(f"{prefix}_{attr}").cast("string")).otherwise(F.lit("0")))
+    def id_text(prefix: str, name: str):
+        return product(F.when(found(prefix), attr(prefix, name).cast("string")).otherwise(F.lit("0")))
 
     return f.select(
         "msgPartition", "msgOffset", "goodsId", "userId", "count", "guid",
@@ -84,7 +91,8 @@ def widen_carts(events: DataFrame, versions: dict[str, DataFrame], prepared: Dat
 def cart_rows(spark: SparkSession, base: str, zone: str = "UTC", dedupe: bool = False) -> DataFrame:
     prepared = iprange.prepare_ranges(require_table(spark, base, "ip_ranges"))
     events = cart_events(spark, base, dedupe).where(F.col("reason").isNull())
-    return widen_carts(events, time_versions(spark, base, CART_DIMS), prepared, zone)
+    return widen_carts(events, time_versions(spark, base, CART_DIMS), prepared, zone,
+                       broadcastable(spark, base, CART_DIMS))
 
 
 def cart_wide(spark: SparkSession, base: str, zone: str = "UTC") -> DataFrame:

@@ -10,34 +10,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..operators.lookups import found_or, lookup_at_position, next_key
+from ..operators.lookups import attr, found, found_or, lookup_at_position, next_key
 from ..schemas import ORDER_DETAIL_COLUMNS
-from .inputs import envelopes, position_versions
+from .inputs import broadcastable, envelopes, position_versions
 from .orders import current_orders, typed_order_goods, create_date
 
 ORDER_DETAIL_DIMS = ("goods", "shops", "org", "goods_cats")
 
 
-def widen_order_lines(lines: DataFrame, versions: dict[str, DataFrame]) -> DataFrame:
+def widen_order_lines(lines: DataFrame, versions: dict[str, DataFrame],
+                      broadcast: dict[str, bool] | None = None) -> DataFrame:
     """Add the 15 looked-up columns to typed order lines carrying ``pos``."""
     pos = F.col("pos")
+    b = broadcast or {}
     f = lookup_at_position(lines, versions["goods"], F.col("goodsId").cast("string"), pos, "g",
-                           ["goodsName", "shopId", "goodsCatId"])
+                           ["goodsName", "shopId", "goodsCatId"], b.get("goods"))
     f = lookup_at_position(f, versions["shops"], next_key("g", "shopId"), pos, "s",
-                           ["shopId", "areaId", "shopName", "shopCompany"])
+                           ["shopId", "areaId", "shopName", "shopCompany"], b.get("shops"))
     f = lookup_at_position(f, versions["org"], next_key("s", "areaId"), pos, "c",
-                           ["orgId", "orgName", "parentId"])
-    f = lookup_at_position(f, versions["org"], next_key("c", "parentId"), pos, "r", ["orgId", "orgName"])
+                           ["orgId", "orgName", "parentId"], b.get("org"))
+    f = lookup_at_position(f, versions["org"], next_key("c", "parentId"), pos, "r", ["orgId", "orgName"],
+                           b.get("org"))
     f = lookup_at_position(f, versions["goods_cats"], next_key("g", "goodsCatId"), pos, "t3",
-                           ["catId", "catName", "parentId"])
+                           ["catId", "catName", "parentId"], b.get("goods_cats"))
     f = lookup_at_position(f, versions["goods_cats"], next_key("t3", "parentId"), pos, "t2",
-                           ["catId", "catName", "parentId"])
+                           ["catId", "catName", "parentId"], b.get("goods_cats"))
     f = lookup_at_position(f, versions["goods_cats"], next_key("t2", "parentId"), pos, "t1",
-                           ["catId", "catName"])
+                           ["catId", "catName"], b.get("goods_cats"))
     return f.select(
         *[c for c in lines.columns],
         found_or("g", "goodsName", "").alias("goodsName"),
-        F.when(F.col("s_found"), F.col("s_shopId").cast("bigint")).otherwise(F.lit(0).cast("bigint")).alias("shopId_w"),
+        F.when(found("s"), attr("s", "shopId").cast("bigint")).otherwise(F.lit(0).cast("bigint")).alias("shopId_w"),
         cat_id("t3").alias("goodsThirdCatId"), found_or("t3", "catName", "").alias("goodsThirdCatName"),
         cat_id("t2").alias("goodsSecondCatId"), found_or("t2", "catName", "").alias("goodsSecondCatName"),
         cat_id("t1").alias("goodsFirstCatId"), found_or("t1", "catName", "").alias("goodsFirstCatName"),
@@ -50,14 +53,15 @@ def widen_order_lines(lines: DataFrame, versions: dict[str, DataFrame]) -> DataF
 
 def cat_id(prefix: str):
     """Category id as int when the category was found, else 0."""
-    return F.when(F.col(f"{prefix}_found"), F.col(f"{prefix}_catId").try_cast("int")).otherwise(0)
+    return F.when(found(prefix), attr(prefix, "catId").try_cast("int")).otherwise(0)
 
 
 def order_detail_rows(spark: SparkSession, base: str) -> DataFrame:
     """Widened accepted order lines with their position columns."""
     changes = envelopes(spark, base)
     lines = typed_order_goods(changes).where(F.col("reason").isNull()).drop("reason")
-    return widen_order_lines(lines, position_versions(spark, base, ORDER_DETAIL_DIMS))
+    return widen_order_lines(lines, position_versions(spark, base, ORDER_DETAIL_DIMS),
+                             broadcastable(spark, base, ORDER_DETAIL_DIMS))
 
 
 def order_detail_wide(spark: SparkSession, base: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.times import normalize_epoch_time
 from ..operators import dimensions
 from ..operators.events import parse_comment_events as parse_messages
-from ..operators.lookups import found_or, lookup_at_time, lookup_current
+from ..operators.lookups import found, found_or, lookup_at_time, lookup_current
 from ..schemas import COMMENT_COLUMNS
 from ..sources.tables import read_table
-from .inputs import dimension_entries
+from .inputs import broadcastable, dimension_entries
 
 
 def landed_reviews(spark: SparkSession, base: str, dedupe: bool = False) -> DataFrame:
@@ -40,7 +40,8 @@ def comment_rows(spark: SparkSession, base: str, zone: str = "UTC", dedupe: bool
     """Accepted reviews with goods name and shop as of the review time, and a formatted time."""
     events = review_events(spark, base, dedupe).where(F.col("reason").isNull())
     versions = dimensions.time_versions(dimension_entries(spark, base, "goods"))
-    f = lookup_at_time(events, versions, F.col("goodsId"), F.col("timestamp"), "g", ["goodsName", "shopId"])
+    f = lookup_at_time(events, versions, F.col("goodsId"), F.col("timestamp"), "g", ["goodsName", "shopId"],
+                       broadcastable(spark, base, ["goods"])["goods"])
     return f.select("msgPartition", "msgOffset", "userId", "userName", "orderGoodsId", "starScore", "comments",
                     "assetsViedoJSON", normalize_epoch_time(F.col("timestamp"), zone).alias("createTime"),
                     "goodsId", found_or("g", "goodsName", "").alias("goodsName"),
@@ -61,18 +62,20 @@ def goods_lookup_defaults(spark: SparkSession, base: str) -> DataFrame:
     """Product name and shop of the current goods dimension for every accepted review."""
     events = review_events(spark, base).where(F.col("reason").isNull())
     current = dimensions.current(dimension_entries(spark, base, "goods"))
-    f = lookup_current(events, current, F.col("goodsId"), "g", ["goodsName", "shopId"])
+    f = lookup_current(events, current, F.col("goodsId"), "g", ["goodsName", "shopId"],
+                       broadcastable(spark, base, ["goods"])["goods"])
     return f.select("msgPartition", "msgOffset", "goodsId", found_or("g", "goodsName", "").alias("goodsName"),
-                    found_or("g", "shopId", 0).cast("bigint").alias("shopId"), F.col("g_found").alias("matched"))
+                    found_or("g", "shopId", 0).cast("bigint").alias("shopId"), found("g").alias("matched"))
 
 
 def comments_asof_goods(spark: SparkSession, base: str) -> DataFrame:
     """Each review against the goods dimension at its time and as it stands now."""
     events = review_events(spark, base).where(F.col("reason").isNull())
     entries = dimension_entries(spark, base, "goods")
+    small = broadcastable(spark, base, ["goods"])["goods"]
     f = lookup_at_time(events, dimensions.time_versions(entries), F.col("goodsId"), F.col("timestamp"), "e",
-                       ["goodsName", "shopId"])
-    f = lookup_current(f, dimensions.current(entries), F.col("goodsId"), "n", ["goodsName", "shopId"])
+                       ["goodsName", "shopId"], small)
+    f = lookup_current(f, dimensions.current(entries), F.col("goodsId"), "n", ["goodsName", "shopId"], small)
     return f.select("msgPartition", "msgOffset", "goodsId", "timestamp",
                     found_or("e", "goodsName", "").alias("nameAtEvent"),
                     found_or("e", "shopId", 0).cast("bigint").alias("shopIdAtEvent"),

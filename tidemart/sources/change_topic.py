@@ -42,9 +42,17 @@ def decoded_change_topic(spark: SparkSession, base: str) -> DataFrame:
     return decoded
 
 
+_ACCEPTED: dict = {}
+
+
 def decode_change_messages(spark: SparkSession, base: str) -> DataFrame:
     """Decoded envelope rows of the change topic, redelivered copies included."""
-    return decoded_change_topic(spark, base).where(F.col("reason").isNull()).select(*ENVELOPE_COLUMNS)
+    decoded = decoded_change_topic(spark, base)
+    cached = _ACCEPTED.get(id(decoded))
+    if cached is None or cached[0] is not decoded:
+        cached = (decoded, decoded.where(F.col("reason").isNull()).select(*ENVELOPE_COLUMNS))
+        _ACCEPTED[id(decoded)] = cached
+    return cached[1]
 
 
 def change_message_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -17,9 +17,23 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+_READS: dict = {}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table of the warehouse input folder."""
-    return spark.read.parquet(table_path(base, name))
+    """Read one table of the warehouse input folder (the resolved reader is reused per session)."""
+    path = table_path(base, name)
+    stamp = None
+    if "://" not in path:
+        try:
+            st = os.stat(path)
+            stamp = (st.st_mtime_ns, st.st_size)
+        except OSError:
+            stamp = None
+    key = (id(spark), path, stamp)
+    if key not in _READS:
+        _READS[key] = spark.read.parquet(path)
+    return _READS[key]
 
 
 def require_table(spark: SparkSession, base: str, name: str) -> DataFrame:
