@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 # Ship this module's batch functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MESSAGE_CLASS = None
+_CACHE_MODULE = "_tidemart_envelope_class"
 
 ENVELOPE_FIELDS = [
     ("executeTime", 1, "uint64"), ("schemaName", 2, "string"), ("tableName", 3, "string"),
@@ -36,9 +36,15 @@ INT64_MAX = 2 ** 63 - 1
 
 
 def envelope_class():
-    """Build (once per Python worker) the envelope message class from an in-code descriptor."""
-    global _MESSAGE_CLASS
-    if _MESSAGE_CLASS is None:
+    """Build (once per Python process) the envelope message class from an in-code descriptor.
+
+    The class is cached in a registry module, not in a global of this module,
+    so the batch functions shipped by value never carry it along.
+    """
+    import types
+
+    holder = sys.modules.get(_CACHE_MODULE)
+    if holder is None:
         from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
         fdp = descriptor_pb2.FileDescriptorProto(name="tidemart_envelope.proto", package="tidemart",
@@ -56,8 +62,10 @@ def envelope_class():
                       label=fd.LABEL_REPEATED, type_name=".tidemart.RowEnvelope.ColumnsEntry")
         pool = descriptor_pool.DescriptorPool()
         pool.Add(fdp)
-        _MESSAGE_CLASS = message_factory.GetMessageClass(pool.FindMessageTypeByName("tidemart.RowEnvelope"))
-    return _MESSAGE_CLASS
+        holder = types.ModuleType(_CACHE_MODULE)
+        holder.cls = message_factory.GetMessageClass(pool.FindMessageTypeByName("tidemart.RowEnvelope"))
+        sys.modules[_CACHE_MODULE] = holder
+    return holder.cls
 
 
 DECODED_SCHEMA = (

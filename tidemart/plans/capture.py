@@ -12,6 +12,23 @@ from ..session import scratch_dir
 from ..sources.tables import read_table
 
 
+# Reference SQL (DuckDB) of the marker filter over the binlog_entries table.
+DROP_TXN_MARKERS_SQL = """
+SELECT entryType, logfileName, logfileOffset, executeTime, schemaName, tableName, eventType,
+       CAST(len(rows) AS INTEGER) AS rowCount
+FROM binlog_entries
+WHERE entryType NOT IN ('TRANSACTIONBEGIN', 'TRANSACTIONEND')
+"""
+
+# Reference SQL (DuckDB) of the default subscription, one pattern matched over the whole name.
+SUBSCRIPTION_FILTER_SQL = r"""
+SELECT entryType, logfileName, logfileOffset, executeTime, schemaName, tableName, eventType,
+       CAST(len(rows) AS INTEGER) AS rowCount
+FROM binlog_entries
+WHERE regexp_full_match(coalesce(schemaName, '') || '.' || coalesce(tableName, ''), 'shopdb\..*')
+"""
+
+
 def log_entries(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "binlog_entries")
 

@@ -16,6 +16,17 @@ from .reviews import review_events, review_rejects
 LANDED_TOPICS = ("access_log", "cart_messages", "review_messages", "change_messages")
 
 
+# Reference SQL (DuckDB): one row per distinct message of each landed topic, with its copies.
+DEDUPE_REDELIVERED_SQL = """
+SELECT topic, msgPartition, msgOffset, CAST(min(msgTime) AS VARCHAR) AS msgTime, count(*) AS copies FROM (
+  SELECT 'access_log' AS topic, msgPartition, msgOffset, msgTime FROM access_log
+  UNION ALL SELECT 'cart_messages', msgPartition, msgOffset, msgTime FROM cart_messages
+  UNION ALL SELECT 'review_messages', msgPartition, msgOffset, msgTime FROM review_messages
+  UNION ALL SELECT 'change_messages', msgPartition, msgOffset, msgTime FROM change_messages
+) GROUP BY topic, msgPartition, msgOffset
+"""
+
+
 def dedupe_redelivered_messages(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct message of every landed topic, with how many copies landed."""
     out = None
