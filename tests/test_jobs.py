@@ -25,7 +25,7 @@ def test_capture_sql_oracles(spark, data_dir):
 
 
 def test_dedupe_and_snapshot_sql_oracles(spark, data_dir):
-    got = rows_of(topics.dedupe_redelivered_messages(spark, data_dir).withColumn("msgTime", F.col("msgTime").cast("string")))
+    got = rows_of(topics.dedupe_redelivered_messages(spark, data_dir))
     want = duck(data_dir, topics.DEDUPE_REDELIVERED_SQL,
                 ["access_log", "cart_messages", "review_messages", "change_messages"])
     assert len(got) == len(want)

@@ -29,14 +29,21 @@ def orders_typed(spark: SparkSession, base: str) -> DataFrame:
     return typed.where(F.col("reason").isNull()).select(*[c for c, _ in ORDER_COLUMNS])
 
 
-def order_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Orders and order-line changes rejected for a missing or bad number, with the reason."""
+def change_row_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, order-line and goods changes rejected for a missing or bad number, with the reason."""
+    from .goods import goods_changes
+
     changes = envelopes(spark, base)
     cols = ["msgPartition", "msgOffset", "logfileNumber", "logfileOffset", "rowIndex", "reason"]
     orders = typed_orders(changes).where(F.col("reason").isNotNull()).select(F.lit("orders").alias("tableName"), *cols)
     lines = typed_order_goods(changes).where(F.col("reason").isNotNull()).select(
         F.lit("order_goods").alias("tableName"), *cols)
-    return orders.unionByName(lines)
+    goods = (goods_changes(cdc.with_position(changes.drop("pos", "logfileNumber")))
+             .where(F.col("reason").isNotNull())
+             .select(F.lit("goods").alias("tableName"), "msgPartition", "msgOffset",
+                     F.col("pos.file").alias("logfileNumber"), F.col("pos.offset").alias("logfileOffset"),
+                     F.col("pos.row").alias("rowIndex"), "reason"))
+    return orders.unionByName(lines).unionByName(goods)
 
 
 def order_goods_typed(spark: SparkSession, base: str) -> DataFrame:

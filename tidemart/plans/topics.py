@@ -18,7 +18,7 @@ LANDED_TOPICS = ("access_log", "cart_messages", "review_messages", "change_messa
 
 # Reference SQL (DuckDB): one row per distinct message of each landed topic, with its copies.
 DEDUPE_REDELIVERED_SQL = """
-SELECT topic, msgPartition, msgOffset, CAST(min(msgTime) AS VARCHAR) AS msgTime, count(*) AS copies FROM (
+SELECT topic, msgPartition, msgOffset, min(msgTime) AS msgTime, count(*) AS copies FROM (
   SELECT 'access_log' AS topic, msgPartition, msgOffset, msgTime FROM access_log
   UNION ALL SELECT 'cart_messages', msgPartition, msgOffset, msgTime FROM cart_messages
   UNION ALL SELECT 'review_messages', msgPartition, msgOffset, msgTime FROM review_messages

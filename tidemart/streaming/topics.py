@@ -59,3 +59,26 @@ def stream_tap(stream: DataFrame, label: str, rows: int = 20):
     """Print each micro-batch of a live stream under ``label`` (console sink); returns the query."""
     return (stream.writeStream.format("console").queryName(label)
             .option("numRows", rows).option("truncate", False).start())
+
+
+def tap_topic(spark: SparkSession, base: str, topic: str = "cart_messages", label: str | None = None,
+              rows: int = 5, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Tap a landed topic once: print each micro-batch's first rows under a label.
+
+    Returns one row per tapped batch (label, batch id, rows in the batch), so
+    a run can be checked without reading the console.
+    """
+    label = label or topic
+    out = out or scratch_dir(spark, f"tap-{topic}")
+    checkpoint = checkpoint or scratch_dir(spark, f"tap-{topic}-ckpt")
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"== {label} batch {batch_id}")
+        batch.show(rows, truncate=80)
+        (batch.groupBy().count().select(F.lit(label).alias("label"), F.lit(batch_id).alias("batchId"),
+                                        F.col("count").alias("rows"))
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+
+    (topic_stream(spark, base, topic).writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.parquet(out).drop("batch_id")
