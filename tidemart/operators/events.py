@@ -30,11 +30,20 @@ def dash_to_null(col: Column) -> Column:
     return F.when(col != "-", col)
 
 
+FIELD_SEPARATOR = "\u0001\u0002"
+
+
 def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Split access-log ``line`` into ten fields; other shapes are rejected."""
+    """Split access-log ``line`` into ten fields; other shapes are rejected.
+
+    The pattern runs once per line: a matching line is rewritten to its
+    groups joined by a control-character separator, then split.
+    """
     line = F.col("line")
-    part = {name: F.regexp_extract(line, ACCESS_LOG_PATTERN, i + 1) for i, name in enumerate(ACCESS_LOG_FIELDS)}
+    groups = FIELD_SEPARATOR.join(f"${i + 1}" for i in range(len(ACCESS_LOG_FIELDS)))
     ok = line.rlike(ACCESS_LOG_PATTERN)
+    pieces = F.split(F.when(ok, F.regexp_replace(line, ACCESS_LOG_PATTERN, groups)), FIELD_SEPARATOR, -1)
+    part = {name: pieces[i] for i, name in enumerate(ACCESS_LOG_FIELDS)}
     fields = [
         dash_to_null(part["uid"]).alias("uid"), part["ip"].alias("ip"),
         part["requestTime"].alias("requestTime"), part["requestMethod"].alias("requestMethod"),

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Generated methods above the JIT limit run interpreted; such stages fall back to per-operator code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
