@@ -174,6 +174,6 @@ def click_sessions(spark: SparkSession, base: str, gap_minutes: int = 30, bucket
         chain.rowsBetween(Window.unboundedPreceding, Window.currentRow))).select("ip", "_bucket", "_piece", "_session")
     tagged = clicks.join(pieces, ["ip", "_bucket", "_piece"])
     return (tagged.groupBy("ip", "_session")
-            .agg(F.min("t").alias("sessionStart"), F.max("t").alias("sessionEnd"),
+            .agg(F.min("t").cast("timestamp").alias("sessionStart"), F.max("t").cast("timestamp").alias("sessionEnd"),
                  F.count(F.lit(1)).alias("clicks"), F.count_distinct("requestUrl").alias("pages"))
             .drop("_session"))
