@@ -82,3 +82,23 @@ def test_current_dimensions_are_keyed(spark, data_dir):
         assert df.count() == df.select(key).distinct().count()
     sync = dimension_jobs.dimension_sync(spark, data_dir)
     assert sync.count() == sync.select("dimension", "dimKey").distinct().count()
+
+
+def test_click_sessions_match_brute_force(spark, data_dir):
+    got = sorted((r.ip, r.sessionStart.replace(tzinfo=None), r.clicks, r.pages)
+                 for r in clicks.click_sessions(spark, data_dir).collect())
+    rows = clicks.accepted_clicks(spark, data_dir, dedupe=True).select("ip", "eventTime", "requestUrl").collect()
+    by_ip = {}
+    for r in rows:
+        by_ip.setdefault(r.ip, []).append((r.eventTime, r.requestUrl))
+    want = []
+    for ip, events in by_ip.items():
+        events.sort()
+        current = [events[0]]
+        for event in events[1:]:
+            if (event[0] - current[-1][0]).total_seconds() > 1800:
+                want.append((ip, current[0][0], len(current), len({u for _, u in current})))
+                current = []
+            current.append(event)
+        want.append((ip, current[0][0], len(current), len({u for _, u in current})))
+    assert got == sorted(want)
