@@ -181,15 +181,21 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     reach = None
     for i, (part, threshold) in enumerate(plan):
         near = crowds.where(F.col("part") == i).select(
-            "part", F.explode(F.transform(_masks(_flips(part, threshold)),
-                                          lambda m: F.col("key").bitwiseXOR(m))).alias("key"))
+            "part", F.col("key").alias("crowd"),
+            F.explode(F.transform(_masks(_flips(part, threshold)), lambda m: F.col("key").bitwiseXOR(m))).alias("key"))
         reach = near if reach is None else reach.unionByName(near)
-    members = entries.join(reach.distinct(), ["part", "key"], "left_semi").select("node", "print").distinct()
+    met = entries.join(reach, ["part", "key"])
+    # Only bits that vary within a crowd can differ between two of its members.
+    varying = met.groupBy("part", "crowd").agg(
+        F.bit_or("print").bitwiseXOR(F.bit_and("print")).alias("varying"))
+    members = (met.join(varying, ["part", "crowd"]).groupBy("node", "print")
+               .agg(F.bit_or("varying").alias("varying")))
     bits = list(range(BITS))
     # An odd distance has no exact middle: one side then steps one bit further than the other.
     sides = [members.select("node", F.lit(side).alias("side"),
-                            F.explode(F.transform(_masks(_flips(bits, steps)),
-                                                  lambda m: F.col("print").bitwiseXOR(m))).alias("halfway"))
+                            F.explode(F.transform(
+                                F.filter(_masks(_flips(bits, steps)), lambda m: m.bitwiseAND(F.col("varying")) == m),
+                                lambda m: F.col("print").bitwiseXOR(m))).alias("halfway"))
              for side, steps in enumerate((max_distance // 2, max_distance - max_distance // 2))]
     if max_distance % 2 == 0:
         meets = sides[0]
