@@ -32,6 +32,7 @@ from .tokens import default_tokenizer, encoder
 END_OF_TEXT = 2
 BLOCK_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
+LEVEL = 3
 # The dictionary learns from at most this many texts of at most this many characters, chosen by hash.
 SAMPLES, SAMPLE_CHARS = 2000, 2000
 
@@ -47,9 +48,12 @@ def _ids(text: str, tokenizer: str, end_id: int) -> bytes:
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT, text_column: str = "text") -> bytes:
     """A dictionary for the ids of short texts; empty where there is too little text to learn from."""
     text = whole_text(text_column)
-    picked = (docs.select(text.alias("text")).where(F.length("text").between(1, SAMPLE_CHARS))
-              .orderBy(F.xxhash64("text"), "text").limit(SAMPLES).collect())
-    samples = [_ids(row["text"], tokenizer, end_id) for row in picked]
+    short = docs.select(text.alias("text")).where(F.length("text").between(1, SAMPLE_CHARS)).select(
+        "text", F.xxhash64("text").alias("place"))
+    # The places alone come first: a few bytes from each task, not a few megabytes.
+    last = short.select("place").orderBy("place").limit(SAMPLES).agg(F.max("place")).first()[0]
+    picked = short.where(F.col("place") <= last).dropDuplicates(["text"]).collect() if last is not None else []
+    samples = [_ids(row["text"], tokenizer, end_id) for row in sorted(picked, key=lambda row: row["place"])]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 8)
     try:
         return zstandard.train_dictionary(size, samples).as_bytes() if size >= 256 else b""
@@ -57,8 +61,14 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT,
         return b""
 
 
-def _shared(dictionary: bytes) -> dict:
-    return {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
+def _shared(dictionary: bytes, level: int | None = None) -> dict:
+    """Arguments that make a (de)compressor use the dictionary, digested once for all documents."""
+    if not dictionary:
+        return {}
+    digest = zstandard.ZstdCompressionDict(dictionary)
+    if level is not None:
+        digest.precompute_compress(level=level)
+    return {"dict_data": digest}
 
 
 def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_OF_TEXT,
@@ -73,7 +83,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_OF
     name = sha256(dictionary).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shrink = zstandard.ZstdCompressor(level=3, write_content_size=True, **_shared(dictionary)).compress
+        shrink = zstandard.ZstdCompressor(level=LEVEL, **_shared(dictionary, LEVEL)).compress
         width, shard = encoder(tokenizer).dtype.itemsize, TaskContext.get().partitionId()
         ids, counts, frames = [], [], []
         number = start = held = 0

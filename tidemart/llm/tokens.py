@@ -10,11 +10,12 @@ text.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 
-MEMORY = 1_000_000  # words remembered per worker process, about 200 MB; later ones are encoded each time
+MEMORY = 1_000_000  # words remembered per worker process, about 200 MB; then it starts anew
 
 # The vocabulary file of the production jobs, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -24,20 +25,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-class _Words(dict):
-    """Ids of a piece of text, as bytes; a piece includes the white space before it."""
-
-    def __init__(self, tokenizer, kind):
-        self.tokenizer, self.kind = tokenizer, kind
-
-    def __missing__(self, piece: str) -> bytes:
-        # A full stop or comma after a letter or digit is a word of its own.
-        if len(piece) > 1 and piece[-1] in ".," and piece[-2].isalnum():
-            return self[piece[:-1]] + self[piece[-1]]
-        ids = self.kind(self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        if len(self) < MEMORY:
-            self[piece] = ids
-        return ids
+_BROKEN_LINE = re.compile(r"\n\s|\0")
 
 
 class Encoder:
@@ -52,16 +40,52 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words = _Words(self.tokenizer, lambda ids: np.array(ids, self.dtype))
+        self.line_end = self._library("\n")
+        self.line_bytes = self.line_end.tobytes()
+        self.words: dict[str, bytes] = {}  # ids of a word with the space before it
+
+    def _library(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces. A full stop or comma behind a letter or digit is a word of its own."""
+        words = self.words
+        marked = [p for p in pieces if p[-1] in ".," and p[-2:-1].isalnum()]
+        if marked:
+            bare = {p[:-1] for p in marked}.union(".,", pieces).difference(marked)
+            self._encode_words([p for p in bare if p not in words])
+            for piece in marked:
+                words[piece] = words[piece[:-1]] + words[piece[-1]]
+        else:
+            self._encode_words(pieces)
+
+    def _encode_words(self, pieces: list[str]) -> None:
+        """Encode pieces in one call, one per line, which costs less than one call each."""
+        ids = self._library("\n".join(pieces))
+        ends = np.flatnonzero(ids == self.line_end[0]).tolist() if len(self.line_end) == 1 else []
+        if len(ends) == len(pieces) - 1:
+            raw, width = ids.tobytes(), self.dtype.itemsize
+            found = [raw[width * a: width * b] for a, b in zip([0, *(e + 1 for e in ends)], [*ends, len(ids)])]
+        else:  # a line end has merged with white space at the end of a piece
+            found = [self._library(piece).tobytes() for piece in pieces]
+        self.words.update(zip(pieces, found))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, in the smallest type that holds the vocabulary."""
-        # Every space or line end stands alone between words exactly if the two counts agree.
-        # Otherwise a run of white space may be one word, and the library takes the text as a whole.
-        if len(text.split()) != text.count(" ") + text.count("\n") + 1 or "\0" in text:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        return np.frombuffer(b"".join(map(self.words.__getitem__, pieces)), self.dtype)
+        if not _BROKEN_LINE.search(text):
+            pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+            # An empty piece or a lone space shows a run of white space. The tokenizer may take
+            # that as one word, so such a text goes to the library as a whole.
+            if "" not in pieces and " " not in pieces:
+                words = self.words
+                if len(words) > MEMORY:
+                    words.clear()
+                # A line end must not meet the one that separates new pieces.
+                words["\n"] = self.line_bytes
+                if new := [piece for piece in pieces if piece not in words]:
+                    self._learn(new)
+                return np.frombuffer(b"".join(map(words.__getitem__, pieces)), self.dtype)
+        return self._library(text)
 
 
 @lru_cache(maxsize=2)
