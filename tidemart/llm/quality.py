@@ -26,7 +26,7 @@ el los las y que en un una por con para del se es no su al
 
 
 class Rule(NamedTuple):
-    """A row fails the rule when ``measure`` is below ``least`` or above ``most``."""
+    """A row fails the rule when ``measure`` is below ``least`` or above ``most``; a null measure passes."""
 
     name: str
     measure: str
@@ -37,11 +37,11 @@ class Rule(NamedTuple):
 # The thresholds in use; measures are columns of ``text_measures`` or expressions over them.
 RULES = (
     Rule("too_short", "n_words", least=20),
-    Rule("repeated_words", "n_repeat_words / n_words", most=0.3),
-    Rule("word_length", "word_chars / n_words", least=2, most=16),
-    Rule("symbols", "n_symbols / n_words", most=0.1),
-    Rule("few_stop_words", "n_stop_words / n_words", least=0.01),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", most=0.5),
+    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", most=0.3),
+    Rule("word_length", "try_divide(word_chars, n_words)", least=2, most=16),
+    Rule("symbols", "try_divide(n_symbols, n_words)", most=0.1),
+    Rule("few_stop_words", "try_divide(n_stop_words, n_words)", least=0.01),
+    Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", most=0.5),
 )
 
 
