@@ -1,12 +1,12 @@
 from tidemart.operators.events import parse_access_log, parse_cart_events, parse_comment_events
 
 # Log lines below are invented for the test.
-GOOD = ('2001:db8::1 203.0.113.9 - [05/Sep/2010:11:27:50 +0200] "GET /images/my.jpg HTTP/1.1" 404 23617 '
-        '"http://www.example.com/A00n" "Mozilla/5.0"')
+GOOD = ('member-7 192.0.2.44 - [17/Feb/2026:08:05:09 -0300] "PUT /basket/items?line=3 HTTP/2" 202 81 '
+        '"https://shop.example.net/basket" "TestAgent/3.1 (unit)"')
 DASHES = '- 198.51.100.7 - [01/Mar/2026:12:00:00 +0800] "POST /goods/100001.html HTTP/2.0" 200 - "-" "-"'
 ESCAPED = ('u1 10.0.0.1 - [01/Mar/2026:00:00:00 +0800] "GET / HTTP/1.1" 200 5 "-" '
            '"agent \\"quoted\\" ' + "x" * 20000 + '"')
-BAD = ["", "GET / HTTP/1.1", GOOD.replace(" 203.", "  203."), GOOD[:-20],
+BAD = ["", "GET / HTTP/1.1", GOOD.replace(" 192.", "  192."), GOOD[:-20],
        'u 1.2.3.4 - [01/Mar/2026:00:00:00 +0800] GET / HTTP/1.1 200 5 "-" "-"']
 
 
@@ -20,9 +20,9 @@ def frame(spark, payloads, column):
 def test_access_log_fields_and_rejects(spark):
     rows = parse_access_log(frame(spark, [GOOD, DASHES, ESCAPED] + BAD, "line")).orderBy("msgOffset").collect()
     good, dashes, escaped = rows[:3]
-    assert good.reason is None and good.uid == "2001:db8::1" and good.ip == "203.0.113.9"
-    assert good.requestStatus == "404" and good.requestTime == "05/Sep/2010:11:27:50 +0200"
-    assert good.referer == "http://www.example.com/A00n" and good.requestBodyBytes == "23617"
+    assert good.reason is None and good.uid == "member-7" and good.ip == "192.0.2.44"
+    assert good.requestStatus == "202" and good.requestTime == "17/Feb/2026:08:05:09 -0300"
+    assert good.referer == "https://shop.example.net/basket" and good.requestBodyBytes == "81"
     assert dashes.uid is None and dashes.referer is None and dashes.userAgent is None
     assert dashes.requestBodyBytes == "0"
     assert escaped.reason is None and escaped.userAgent.startswith('agent \\"quoted\\"')
@@ -32,17 +32,18 @@ def test_access_log_fields_and_rejects(spark):
 
 def test_cart_events(spark):
     payloads = [
-        '{"addTime":1576479746005,"count":1,"goodsId":"106","guid":"g-1","ip":"203.0.113.9","userId":"208"}',
-        '{"addTime":"1576479746005","count":"2","goodsId":106,"ip":null}',
-        '{"addTime":1576479746005}',
-        '{"addTime":1576479746005,"count":"many"}',
+        '{"userId":"u-5","ip":"192.0.2.8","goodsId":"7731","guid":"basket-2","count":4,"addTime":1771200000123}',
+        '{"addTime":"1771200000123","count":"2","goodsId":88,"ip":null}',
+        '{"addTime":1771200000123}',
+        '{"addTime":1771200000123,"count":"many"}',
         '{"addTime":"soon","count":1}', '{"count":1}', '', 'null', '[{"addTime":1}]', '{"addTime":1,',
-        '{"addTime":1576479746005,"count":1.5}',
+        '{"addTime":1771200000123,"count":1.5}', "{'addTime':1771200000123}", '{"addTime":5}{"addTime":6}',
+        '{"addTime":5} junk}', '{"addTime":5},{"addTime":6}', '{"addTime":99999999999999999}', '\t{"addTime":5}\r\n',
     ]
     rows = parse_cart_events(frame(spark, payloads, "json")).orderBy("msgOffset").collect()
-    assert [r.reason is None for r in rows] == [True, True, True] + [False] * 8
-    assert rows[0]["count"] == 1 and rows[0].addTime == 1576479746005 and rows[0].goodsId == "106"
-    assert rows[1]["count"] == 2 and rows[1].goodsId == "106" and rows[1].ip is None
+    assert [r.reason is None for r in rows] == [True, True, True] + [False] * 13 + [True]
+    assert rows[0]["count"] == 4 and rows[0].addTime == 1771200000123 and rows[0].goodsId == "7731"
+    assert rows[1]["count"] == 2 and rows[1].goodsId == "88" and rows[1].ip is None
     assert rows[2]["count"] is None
 
 

@@ -9,7 +9,7 @@ OUTPUT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # English month abbreviations of access-log times, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-LOG_TIME = r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+LOG_TIME = r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 
 def log_time_to_wallclock(request_time: Column) -> Column:
@@ -32,9 +32,16 @@ def normalize_log_time(request_time: Column) -> Column:
     return F.date_format(log_time_to_wallclock(request_time), OUTPUT_FORMAT)
 
 
+# Epoch milliseconds of the years 1 to 9999, the times that can be written with four digits.
+EPOCH_RANGE = (-62135596800000, 253402300799999)
+
+
 def epoch_millis_to_local(millis: Column, zone: str = "UTC") -> Column:
-    """Epoch milliseconds -> TIMESTAMP_NTZ wall clock in ``zone``, truncated to the second."""
-    seconds = F.floor(millis / 1000).cast("decimal(18,6)")
+    """Epoch milliseconds -> TIMESTAMP_NTZ wall clock in ``zone``, truncated to the second.
+
+    Times outside ``EPOCH_RANGE`` give null.
+    """
+    seconds = F.floor(F.when(millis.between(*EPOCH_RANGE), millis) / 1000).cast("decimal(18,6)")
     utc_wall = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
     if zone == "UTC":
         return utc_wall

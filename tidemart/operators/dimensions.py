@@ -63,13 +63,13 @@ def change_entries(envelopes: DataFrame, dim: str) -> DataFrame:
     """Entries of one dimension from decoded change envelopes, copies collapsed by position.
 
     A change is left out when its key is missing or empty, or, for integer
-    keyed dimensions, not an integer.
+    keyed dimensions, not an integer of the key column's type.
     """
     spec = DIMENSIONS[dim]
     key_text = F.col("columns").getItem(spec["key"])
     key_ok = key_text.isNotNull() & (key_text != "")
     if dim in INTEGER_KEYED:
-        key_ok = key_ok & parse_number(key_text, "bigint").isNotNull()
+        key_ok = key_ok & parse_number(key_text, dict(spec["typed"])[spec["key"]]).isNotNull()
     action = (F.when(F.col("eventType").isin("insert", "update"), F.lit("upsert"))
               .when(F.col("eventType") == "delete", F.lit("delete")))
     number = F.substring_index(F.col("logfileName"), ".", -1).try_cast("bigint")

@@ -33,6 +33,7 @@ ENVELOPE_FIELDS = [
 ]
 COLUMNS_FIELD = 5
 INT64_MAX = 2 ** 63 - 1
+INT32_MAX = 2**31 - 1
 
 
 def envelope_class():
@@ -96,7 +97,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     reason = "empty message"
                 else:
                     msg.ParseFromString(raw)
-                    if msg.logfileOffset > INT64_MAX or msg.executeTime > INT64_MAX:
+                    if max(msg.logfileOffset, msg.executeTime) > INT64_MAX or msg.rowIndex > INT32_MAX:
                         reason = "number out of range"
             except Exception as err:  # malformed wire data or invalid UTF-8 text
                 reason = f"undecodable: {type(err).__name__}"

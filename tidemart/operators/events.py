@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..functions.times import EPOCH_RANGE
+
 # user host ident [time] "method url protocol" status bytes "referer" "agent";
 # user comes before host, a backslash escapes the next character in quoted fields.
 ACCESS_LOG_PATTERN = (
@@ -50,15 +52,26 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
 
 def _json_object(payload: Column, fields) -> Column:
-    schema = ", ".join(f"`{name}` string" for name in fields) + ", `_corrupt` string"
-    return F.from_json(payload, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    """The fields of a text that is one JSON object; null for any other text.
+
+    Read as the only element of an array, so that content behind the object shows.
+    """
+    schema = "array<struct<" + ", ".join(f"`{name}`: string" for name in fields) + ">>"
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
+def _epoch_millis(text: Column) -> Column:
+    """An integer text as epoch milliseconds; null outside the years 1 to 9999."""
+    millis = F.when(text.rlike(EPOCH_TEXT), text.try_cast("bigint"))
+    return F.when(millis.between(*EPOCH_RANGE), millis)
 
 
 def _object_problem(payload: Column, parsed: Column) -> Column:
-    trimmed = F.trim(payload)
+    trimmed = F.btrim(payload, F.lit(" \t\r\n"))
     return (F.when(payload.isNull() | (trimmed == ""), F.lit("empty payload"))
             .when(~(trimmed.startswith("{") & trimmed.endswith("}")), F.lit("not a JSON object"))
-            .when(parsed.isNull() | parsed.getField("_corrupt").isNotNull(), F.lit("malformed JSON")))
+            .when(parsed.isNull(), F.lit("malformed JSON")))
 
 
 def parse_cart_events(messages: DataFrame) -> DataFrame:
@@ -67,7 +80,7 @@ def parse_cart_events(messages: DataFrame) -> DataFrame:
     count_text = parsed.getField("count")
     add_text = parsed.getField("addTime")
     count = F.when(count_text.rlike(INTEGER_TEXT), count_text.try_cast("int"))
-    add_time = F.when(add_text.rlike(EPOCH_TEXT), add_text.try_cast("bigint"))
+    add_time = _epoch_millis(add_text)
     reason = F.coalesce(
         _object_problem(F.col("json"), parsed),
         F.when(add_text.isNull(), F.lit("missing addTime")),
@@ -86,7 +99,7 @@ def parse_comment_events(messages: DataFrame) -> DataFrame:
     star_text = parsed.getField("starScore")
     ts_text = parsed.getField("timestamp")
     star = F.when(star_text.rlike(INTEGER_TEXT), star_text.try_cast("int"))
-    ts = F.when(ts_text.rlike(EPOCH_TEXT), ts_text.try_cast("bigint"))
+    ts = _epoch_millis(ts_text)
     reason = F.coalesce(
         _object_problem(F.col("json"), parsed),
         F.when(ts_text.isNull(), F.lit("missing timestamp")),

@@ -16,11 +16,11 @@ from .lookups import is_bounded
 def closure(nodes: DataFrame) -> DataFrame:
     """``nodes(id, parent)`` -> ``(id, ancestorId, depth)`` for every ancestor at any depth.
 
-    A parent with no node row ends the walk. On a cycle a pair is kept once,
-    with its smallest depth.
+    A parent with no node row ends the walk. On a cycle the walk ends before
+    it comes back to its start, and each pair is kept with its smallest depth.
     """
     links = nodes.select(F.col("id").alias("_child"), F.col("parent").alias("_parent")).where(
-        F.col("_parent").isNotNull())
+        F.col("_parent").isNotNull() & (F.col("_parent") != F.col("_child")))
     known = nodes.select(F.col("id").alias("_known"))
     links = links.join(known, F.col("_parent") == F.col("_known"), "left_semi")
     if is_bounded(links):
@@ -32,6 +32,7 @@ def closure(nodes: DataFrame) -> DataFrame:
     while frontier.limit(1).count() > 0:
         step = (frontier.join(links, F.col("ancestorId") == F.col("_child"))
                 .select("id", F.col("_parent").alias("ancestorId"), (F.col("depth") + 1).alias("depth"))
+                .where("id != ancestorId")
                 .dropDuplicates(["id", "ancestorId"]))
         step = step.join(found, ["id", "ancestorId"], "left_anti").checkpoint(eager=True)
         found = found.unionByName(step).checkpoint(eager=True)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.envelope_codec import decode_messages
 from ..session import checkpoint_root
-from .tables import read_table, table_path
+from .tables import path_stamp, read_table, table_path
 
 ENVELOPE_COLUMNS = ["msgPartition", "msgOffset", "logfileName", "logfileOffset", "executeTime",
                     "schemaName", "tableName", "eventType", "columns", "rowIndex"]
@@ -16,14 +14,6 @@ ENVELOPE_COLUMNS = ["msgPartition", "msgOffset", "logfileName", "logfileOffset",
 _MATERIALISED: dict = {}
 
 
-def _stamp(path: str):
-    try:
-        stat = os.stat(path)
-        return (stat.st_mtime_ns, stat.st_size)
-    except OSError:
-        return None
-
-
 def decoded_change_topic(spark: SparkSession, base: str) -> DataFrame:
     """Every landed change message, decoded (accepted rows have a null ``reason``).
 
@@ -32,7 +22,7 @@ def decoded_change_topic(spark: SparkSession, base: str) -> DataFrame:
     the session; this also cuts the lineage back to the raw topic.
     """
     path = table_path(base, "change_messages")
-    key = (id(spark), path, _stamp(path))
+    key = (id(spark), path, path_stamp(spark, path))
     cached = _MATERIALISED.get(key)
     if cached is not None:
         return cached

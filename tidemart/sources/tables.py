@@ -17,20 +17,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def path_stamp(spark: SparkSession, path: str) -> tuple | None:
+    """Changes when files under ``path`` do, on any file system; null where there is nothing."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return None
+    content = files.getContentSummary(where)
+    return files.getFileStatus(where).getModificationTime(), content.getLength(), content.getFileCount()
+
+
 _READS: dict = {}
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table of the warehouse input folder (the resolved reader is reused per session)."""
+    """Read one table of the warehouse input folder (the resolved reader is reused until files change)."""
     path = table_path(base, name)
-    stamp = None
-    if "://" not in path:
-        try:
-            st = os.stat(path)
-            stamp = (st.st_mtime_ns, st.st_size)
-        except OSError:
-            stamp = None
-    key = (id(spark), path, stamp)
+    key = (id(spark), path, path_stamp(spark, path))
     if key not in _READS:
         _READS[key] = spark.read.parquet(path)
     return _READS[key]

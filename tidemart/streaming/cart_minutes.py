@@ -10,17 +10,16 @@ from . import storage
 from .topics import topic_stream
 
 
-def cart_minute_counts(stream: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+def cart_minute_counts(stream: DataFrame) -> DataFrame:
     """Streaming aggregation of accepted cart events per (goodsId, UTC minute of addTime).
 
-    Redelivered copies repeat msgPartition, msgOffset and msgTime, so they
-    are removed with a watermark on the landing time (state is bounded by
-    ``dedupe_delay``). The per-minute aggregation has no event-time
-    watermark: a late event still counts in its own minute.
+    Redelivered copies repeat msgPartition and msgOffset. No watermark is set,
+    neither to remove them nor to aggregate: a partition may lag behind the
+    others by any time, and its events still count in their own minute. The
+    price is one small state entry per message.
     """
     events = parse_cart_events(stream).where(F.col("reason").isNull())
-    unique = (events.withWatermark("msgTime", dedupe_delay)
-              .dropDuplicatesWithinWatermark(["msgPartition", "msgOffset"]))
+    unique = events.dropDuplicates(["msgPartition", "msgOffset"])
     return (unique.groupBy("goodsId", F.window(F.timestamp_millis("addTime"), "1 minute").alias("w"))
             .agg(F.count(F.lit(1)).alias("adds"), F.sum(F.coalesce("count", F.lit(0))).cast("bigint").alias("quantity"))
             .select("goodsId", F.col("w.start").alias("minuteStart"), "adds", "quantity"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import scratch_dir
 from ..sources.tables import TOPIC_PAYLOAD, table_path
+from . import storage
 
 
 def topic_source_path(base: str, topic: str) -> str:
@@ -27,34 +29,42 @@ def topic_stream(spark: SparkSession, base: str, topic: str, max_files: int | No
     return reader.parquet(topic_source_path(base, topic))
 
 
-def read_text_topic(spark: SparkSession, base: str, topic: str = "access_log", start: str = "earliest",
+def read_text_topic(spark: SparkSession, base: str, topic: str = "access_log", start: str = "latest",
                     checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
     """Consume a text topic once from its stored offsets; return the messages of this run.
 
     Offsets live in ``checkpoint``; a second run with the same checkpoint
     returns no message twice. With no stored offsets, ``start="latest"``
-    first records the topic's current end (nothing is returned for it) and
-    ``start="earliest"`` reads from the beginning.
+    records the topic's current end and returns nothing, and
+    ``start="earliest"`` reads from the beginning. Paths may lie on any file
+    system that Spark reads.
     """
     checkpoint = checkpoint or scratch_dir(spark, f"read-{topic}")
     sink = sink or scratch_dir(spark, f"read-{topic}-out")
     payload = TOPIC_PAYLOAD[topic]
-    fresh = not os.path.exists(os.path.join(checkpoint, "offsets")) if "://" not in checkpoint else False
+    fresh = not storage.exists(spark, f"{checkpoint.rstrip('/')}/offsets")
     stream = topic_stream(spark, base, topic).select(
         "msgPartition", "msgOffset", "msgTime", F.col(payload).cast("string").alias("value"))
-    run_id = len(os.listdir(sink)) if "://" not in sink and os.path.exists(sink) else 0
-    out = f"{sink.rstrip('/')}/run={run_id}"
-    if fresh and start == "latest":
-        (stream.writeStream.format("noop").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start().awaitTermination())
-    (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start(out).awaitTermination())
+    out = f"{sink.rstrip('/')}/run={uuid.uuid4().hex}"
+    skip = fresh and start == "latest"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not skip:  # skipping a batch records its offsets without reading it
+            storage.write_batch(batch, out, batch_id)
+
+    (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
     schema = "msgPartition int, msgOffset bigint, msgTime timestamp, value string"
-    if "://" not in out and not os.path.exists(out):
+    if not storage.exists(spark, out):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(out)
 
 
+def replay_text_topic(spark: SparkSession, base: str) -> DataFrame:
+    """All messages of the landed access log, read as a stream from the beginning."""
+    return read_text_topic(spark, base, start="earliest")
+
+
 def stream_tap(stream: DataFrame, label: str, rows: int = 20):
     """Print each micro-batch of a live stream under ``label`` (console sink); returns the query."""
     return (stream.writeStream.format("console").queryName(label)
