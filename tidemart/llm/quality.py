@@ -130,8 +130,9 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def passing(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns, in one pass over the table."""
-    named = docs.select(F.struct(*docs.columns).alias("row"), text_measures(whole_text(text_column)).alias("m"))
-    measured = named.select("row", "m.words.*", "m.lines.*", "m.word_chars", "m.n_symbols")
+    # A generated row keeps the optimizer from working out the measures again for each rule.
+    once = docs.select(F.struct(*docs.columns).alias("row"), F.inline(F.array(text_measures(whole_text(text_column)))))
+    measured = once.select("row", "words.*", "lines.*", "word_chars", "n_symbols")
     good = F.expr("n_words >= 20 and 100 * n_repeat_words <= 30 * n_words") & (F.size(compile_rules(rules)) == 0)
     return measured.where(good).select("row.*")
 
