@@ -4,7 +4,7 @@ The library spends most of its time merging the letters of each word. Words
 repeat, so their ids are remembered per worker process and only new words go
 to the library. A byte-level tokenizer splits every text into words before it
 merges, at fixed places, so joining the ids of the words gives the ids of the
-text.
+text. Plain words go straight to its merge step, without the search for words.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from functools import lru_cache
 
 import numpy as np
+from tokenizers import Tokenizer, pre_tokenizers
 
 MEMORY = 1_000_000  # words remembered per worker process, about 200 MB; then it starts anew
 
@@ -25,7 +26,44 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-_BROKEN_LINE = re.compile(r"\n\s|\0")
+# White space that a tokenizer may take as one word with the line end before it.
+_BROKEN_LINE = re.compile(r"\n\s")
+
+# Latin letters or digits, which are one word with the space before them, and the signs behind them,
+# which are another. An apostrophe may start a word of its own and is left out.
+_PLAIN_WORD = re.compile(r"( ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[0-9]+))([!-&(-/:-@\[-`{-~]*)")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: its own where it prints, else one from 256 on."""
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in own]
+    return {byte: byte for byte in own} | {byte: 256 + place for place, byte in enumerate(others)}
+
+
+class _Words(dict):
+    """Serialized ids by piece of text, found when a piece is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, width: int):
+        super().__init__()
+        self.tokenizer, self.merge, self.letters = tokenizer, tokenizer.model.tokenize, _byte_letters()
+        self.codes = [number.to_bytes(width, "little") for number in range(tokenizer.get_vocab_size())]
+        self.plain = (tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+                      and tokenizer.pre_tokenizer.use_regex and not tokenizer.pre_tokenizer.add_prefix_space
+                      and all(token.special for token in tokenizer.get_added_tokens_decoder().values()))
+
+    def __missing__(self, piece: str) -> bytes:
+        codes = self.codes
+        match = _PLAIN_WORD.fullmatch(piece) if self.plain else None
+        if match is None:
+            found = b"".join([codes[i] for i in self.tokenizer.encode(piece, add_special_tokens=False).ids])
+        elif match[2]:
+            found = self[match[1]] + self[match[2]]
+        else:
+            letters = piece.encode().decode("latin-1").translate(self.letters)
+            found = b"".join([codes[token.id] for token in self.merge(letters)])
+        self[piece] = found
+        return found
 
 
 class Encoder:
@@ -36,56 +74,22 @@ class Encoder:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
-        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.line_end = self._library("\n")
-        self.line_bytes = self.line_end.tobytes()
-        self.words: dict[str, bytes] = {}  # ids of a word with the space before it
-
-    def _library(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces. A full stop or comma behind a letter or digit is a word of its own."""
-        words = self.words
-        marked = [p for p in pieces if p[-1] in ".," and p[-2:-1].isalnum()]
-        if marked:
-            bare = {p[:-1] for p in marked}.union(".,", pieces).difference(marked)
-            self._encode_words([p for p in bare if p not in words])
-            for piece in marked:
-                words[piece] = words[piece[:-1]] + words[piece[-1]]
-        else:
-            self._encode_words(pieces)
-
-    def _encode_words(self, pieces: list[str]) -> None:
-        """Encode pieces in one call, one per line, which costs less than one call each."""
-        ids = self._library("\n".join(pieces))
-        ends = np.flatnonzero(ids == self.line_end[0]).tolist() if len(self.line_end) == 1 else []
-        if len(ends) == len(pieces) - 1:
-            raw, width = ids.tobytes(), self.dtype.itemsize
-            found = [raw[width * a: width * b] for a, b in zip([0, *(e + 1 for e in ends)], [*ends, len(ids)])]
-        else:  # a line end has merged with white space at the end of a piece
-            found = [self._library(piece).tobytes() for piece in pieces]
-        self.words.update(zip(pieces, found))
+        self.words = _Words(self.tokenizer, self.dtype.itemsize)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, in the smallest type that holds the vocabulary."""
-        if not _BROKEN_LINE.search(text):
+        if "\0" not in text and not _BROKEN_LINE.search(text):
             pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
             # An empty piece or a lone space shows a run of white space. The tokenizer may take
             # that as one word, so such a text goes to the library as a whole.
             if "" not in pieces and " " not in pieces:
-                words = self.words
-                if len(words) > MEMORY:
-                    words.clear()
-                # A line end must not meet the one that separates new pieces.
-                words["\n"] = self.line_bytes
-                if new := [piece for piece in pieces if piece not in words]:
-                    self._learn(new)
-                return np.frombuffer(b"".join(map(words.__getitem__, pieces)), self.dtype)
-        return self._library(text)
+                if len(self.words) > MEMORY:
+                    self.words.clear()
+                return np.frombuffer(b"".join(map(self.words.__getitem__, pieces)), self.dtype)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
 
 @lru_cache(maxsize=2)
