@@ -62,23 +62,25 @@ def keep_non_overlapping(ranges: DataFrame) -> DataFrame:
     """Flag ``kept``: in (begin, end) order a range is kept when its begin is
     greater than the end of every range kept before it.
 
-    The rule is sequential, so it is solved as a fixed point: starting from
-    every range as a member, each round re-flags ranges against the ends of
-    the previous round's members. A range's flag is final once all earlier
-    flags are, so the rounds stop after the longest chain of overlaps (one or
-    two rounds for clean data). Each round is checkpointed to cut lineage.
+    The rule is sequential, but only among ranges that overlap: a range that
+    begins after all earlier ends opens a new group. Running maxima find the
+    groups, and one pass over each group's sorted ranges applies the rule.
     """
-    current = ranges.withColumn("kept", F.lit(True))
-    while True:
-        nxt = _prior_max(current, "kept", "endIp", "_prior")
-        nxt = nxt.select(*[c for c in current.columns if c != "kept"],
-                         F.col("kept").alias("_was"),
-                         (F.col("_prior").isNull() | (F.col("beginIp") > F.col("_prior"))).alias("kept"))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.where(F.col("_was") != F.col("kept")).limit(1).count()
-        current = nxt.drop("_was")
-        if changed == 0:
-            return current
+    reached = _prior_max(ranges.withColumn("_all", F.lit(True)), "_all", "endIp", "_reach").drop("_all")
+    opens = F.col("_reach").isNull() | (F.col("beginIp") > F.col("_reach"))
+    grouped = _prior_max(reached.withColumn("_opens", opens), "_opens", "beginIp", "_group")
+    group = F.when(F.col("_opens"), F.col("beginIp")).otherwise(F.col("_group"))
+    rows = grouped.groupBy(group.alias("_group")).agg(F.sort_array(F.collect_list(F.struct(*ranges.columns))).alias("r"))
+
+    def step(state: Column, row: Column) -> Column:
+        fits = row["beginIp"] > state["end"]
+        return F.struct(F.when(fits, row["endIp"]).otherwise(state["end"]).alias("end"),
+                        F.concat(state["kept"], F.array(fits)).alias("kept"))
+
+    start = F.struct(F.lit(-1).cast("bigint").alias("end"), F.array().cast("array<boolean>").alias("kept"))
+    kept = F.aggregate("r", start, step, lambda state: state["kept"])
+    return (rows.select(F.explode(F.arrays_zip("r", kept.alias("kept"))).alias("x"))
+            .select("x.r.*", "x.kept").checkpoint(eager=True))
 
 
 def clean_area(area: Column) -> Column:
@@ -140,7 +142,7 @@ def geolocate(facts: DataFrame, ip_number: Column, prepared: DataFrame, prefix:
 
 
 def search_ranges(prepared: DataFrame, text: str) -> DataFrame:
-    """Prepared ranges whose country or area contains ``text`` (exact, case-sensitive), dotted bounds."""
+    """Prepared ranges whose country or area contains ``text`` (exact, case-sensitive), dotted bounds, in address order."""
     hit = F.col("country").contains(text) | F.col("area").contains(text)
-    return prepared.where(hit).select(number_to_ip(F.col("beginIp")).alias("beginIp"),
+    return prepared.where(hit).orderBy("beginIp").select(number_to_ip(F.col("beginIp")).alias("beginIp"),
                                       number_to_ip(F.col("endIp")).alias("endIp"), "country", "area")

@@ -22,9 +22,8 @@ from ..sources.tables import read_table, require_table
 GOODS_PAGE = r"^/goods/([0-9]+)\.html$"
 
 
-def landed_lines(spark: SparkSession, base: str, dedupe: bool = False) -> DataFrame:
-    lines = read_table(spark, base, "access_log")
-    return lines.dropDuplicates(["msgPartition", "msgOffset"]) if dedupe else lines
+def landed_lines(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "access_log")
 
 
 def parse_access_log(spark: SparkSession, base: str) -> DataFrame:
@@ -46,36 +45,47 @@ def extract_referer_domain(spark: SparkSession, base: str) -> DataFrame:
     return parsed.select("msgPartition", "msgOffset", "referer", url_host(F.col("referer")).alias("refererDomain"))
 
 
-def widen_clicks(parsed: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Add refererDomain, province, city, requestDataTime and the event time to parsed lines."""
-    located = iprange.geolocate(parsed, ip_to_number(F.col("ip")), prepared, "loc")
-    province, city = split_location(F.col("loc_country"), "市")
-    return located.select(
+def timed_clicks(parsed: DataFrame) -> DataFrame:
+    """Add refererDomain, requestDataTime and the event time to parsed lines; a time that does not parse rejects a line."""
+    timed = parsed.select(
         "msgPartition", "msgOffset", "msgTime", "line", "reason", *CLICK_COLUMNS[:10],
-        url_host(F.col("referer")).alias("refererDomain"), province.alias("province"), city.alias("city"),
+        url_host(F.col("referer")).alias("refererDomain"),
         log_time_text(F.col("requestTime")).alias("requestDataTime"),
         log_time_to_wallclock(F.col("requestTime")).alias("eventTime"))
+    reason = F.coalesce(F.col("reason"), F.when(F.col("requestDataTime").isNull(), F.lit("unparsable request time")))
+    return timed.withColumn("reason", reason)
 
 
-def click_rows(spark: SparkSession, base: str, dedupe: bool = False) -> DataFrame:
-    """Widened clicks with topic position and a reject reason (null for accepted rows)."""
-    prepared = iprange.prepare_ranges(require_table(spark, base, "ip_ranges"))
-    widened = widen_clicks(parse_lines(landed_lines(spark, base, dedupe)), prepared)
-    reason = F.coalesce(F.col("reason"), F.when(F.col("requestDataTime").isNull(), F.lit("unparsable request time")))
-    return widened.withColumn("reason", reason)
+def locate_clicks(clicks: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Add the client's province and city from the prepared IP ranges."""
+    located = iprange.geolocate(clicks, ip_to_number(F.col("ip")), prepared, "loc")
+    province, city = split_location(F.col("loc_country"), "市")
+    return located.select(*clicks.columns, province.alias("province"), city.alias("city"))
+
+
+def widen_clicks(parsed: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Parsed lines with referer host, times, province and city."""
+    return locate_clicks(timed_clicks(parsed), prepared)
 
 
 def accepted_clicks(spark: SparkSession, base: str, dedupe: bool = False) -> DataFrame:
-    return click_rows(spark, base, dedupe).where(F.col("reason").isNull())
+    """Accepted clicks without location. Copies go after parsing, so only the columns in use are shuffled."""
+    clicks = timed_clicks(parse_lines(landed_lines(spark, base))).where(F.col("reason").isNull())
+    return clicks.dropDuplicates(["msgPartition", "msgOffset"]) if dedupe else clicks
+
+
+def located_clicks(spark: SparkSession, base: str, dedupe: bool = False) -> DataFrame:
+    prepared = iprange.prepare_ranges(require_table(spark, base, "ip_ranges"))
+    return locate_clicks(accepted_clicks(spark, base, dedupe), prepared)
 
 
 def click_log_wide(spark: SparkSession, base: str) -> DataFrame:
     """One 14-column click row per accepted line, copies included."""
-    return accepted_clicks(spark, base).select(*CLICK_COLUMNS)
+    return located_clicks(spark, base).select(*CLICK_COLUMNS)
 
 
 def click_rejects(spark: SparkSession, base: str) -> DataFrame:
-    rows = click_rows(spark, base).where(F.col("reason").isNotNull())
+    rows = timed_clicks(parse_lines(landed_lines(spark, base))).where(F.col("reason").isNotNull())
     return rows.select(F.lit("access_log").alias("topic"), "msgPartition", "msgOffset",
                        F.col("line").alias("payload"), "reason")
 
@@ -87,7 +97,7 @@ def click_pv_uv_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def click_province_counts(spark: SparkSession, base: str) -> DataFrame:
-    clicks = accepted_clicks(spark, base, dedupe=True)
+    clicks = located_clicks(spark, base, dedupe=True)
     return (clicks.groupBy("province", "city")
             .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("ip").alias("ips")))
 
@@ -105,15 +115,14 @@ def http_status_hourly(spark: SparkSession, base: str) -> DataFrame:
     clicks = accepted_clicks(spark, base, dedupe=True)
     per = (clicks.groupBy(F.substring("requestDataTime", 1, 13).alias("hour"), "requestStatus")
            .agg(F.count(F.lit(1)).alias("responses")))
-    hourly = per.groupBy("hour").agg(F.sum("responses").alias("_total"))
-    return (per.join(hourly, "hour")
-            .select("hour", "requestStatus", "responses", (F.col("responses") / F.col("_total")).alias("share")))
+    hourly = F.sum("responses").over(Window.partitionBy("hour"))  # a row per status, so an hour is small
+    return per.select("hour", "requestStatus", "responses", (F.col("responses") / hourly).alias("share"))
 
 
 def heavy_ip_hitters(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:
     clicks = accepted_clicks(spark, base, dedupe=True).withColumn("day", F.substring("requestDataTime", 1, 10))
     hits = clicks.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("hits"))
-    daily = clicks.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
+    daily = hits.groupBy("day").agg(F.sum("hits").alias("_total"))
     return (hits.join(daily, "day").where(F.col("hits") >= F.col("_total") * threshold)
             .select("day", "ip", "hits", (F.col("hits") / F.col("_total")).alias("share")))
 
@@ -147,20 +156,17 @@ def goods_view_heavy_hitters_approx(spark: SparkSession, base: str, support: flo
             .select("goodsId", F.col("views").cast("double").alias("estViews")))
 
 
-def click_sessions(spark: SparkSession, base: str, gap_minutes: int = 30, bucket_hours: int = 1) -> DataFrame:
-    """Sessions per client ip: a gap of more than ``gap_minutes`` starts a new session.
+def with_sessions(clicks: DataFrame, gap_minutes: int = 30, bucket_hours: int = 1) -> DataFrame:
+    """Number each client ip's sessions (``_session``): a gap of more than ``gap_minutes`` starts a new one.
 
     A crawler ip can hold a large share of all clicks, so sessions are first
     cut inside (ip, hour) buckets, which spreads one ip over many tasks;
     the per-bucket pieces (a few per ip and hour) are then chained into whole
-    sessions with a window over pieces only, and clicks are aggregated per
-    (ip, session). Distinct pages per session are counted from
-    (ip, session, url) groups, which also spread a hot session.
+    sessions with a window over pieces only. ``clicks`` have ``ip`` and the
+    event time ``t``.
     """
     gap = gap_minutes * 60
-    clicks = (accepted_clicks(spark, base, dedupe=True)
-              .select("ip", "requestUrl", F.col("eventTime").alias("t"))
-              .withColumn("_sec", F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t)"))
+    clicks = (clicks.withColumn("_sec", F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t)"))
               .withColumn("_bucket", F.floor(F.col("_sec") / (bucket_hours * 3600))))
     local = Window.partitionBy("ip", "_bucket").orderBy("_sec")
     clicks = clicks.withColumn("_new", F.coalesce((F.col("_sec") - F.lag("_sec").over(local)) > gap, F.lit(True)))
@@ -172,8 +178,33 @@ def click_sessions(spark: SparkSession, base: str, gap_minutes: int = 30, bucket
         (F.col("_start") - F.max("_end").over(chain.rowsBetween(Window.unboundedPreceding, -1))) > gap, F.lit(True)))
     pieces = pieces.withColumn("_session", F.sum(F.col("_opens").cast("int")).over(
         chain.rowsBetween(Window.unboundedPreceding, Window.currentRow))).select("ip", "_bucket", "_piece", "_session")
-    tagged = clicks.join(pieces, ["ip", "_bucket", "_piece"])
-    return (tagged.groupBy("ip", "_session")
+    return clicks.join(pieces, ["ip", "_bucket", "_piece"])
+
+
+def click_sessions(spark: SparkSession, base: str, gap_minutes: int = 30, bucket_hours: int = 1) -> DataFrame:
+    """Start, end, clicks and distinct pages of every session.
+
+    Distinct pages are counted from (ip, session, url) groups, which spread a hot session.
+    """
+    clicks = accepted_clicks(spark, base, dedupe=True).select("ip", "requestUrl", F.col("eventTime").alias("t"))
+    return (with_sessions(clicks, gap_minutes, bucket_hours).groupBy("ip", "_session")
             .agg(F.min("t").cast("timestamp").alias("sessionStart"), F.max("t").cast("timestamp").alias("sessionEnd"),
                  F.count(F.lit(1)).alias("clicks"), F.count_distinct("requestUrl").alias("pages"))
             .drop("_session"))
+
+
+def conversion_by_source(clicks: DataFrame, goal_path: str = "/order/confirm") -> DataFrame:
+    """Sessions per referer host of their first click, and how many of them reach ``goal_path``."""
+    reached = F.regexp_extract("requestUrl", r"^([^?#]*)", 1) == goal_path
+    visits = with_sessions(clicks.select(
+        "ip", F.col("eventTime").alias("t"), "msgOffset", "msgPartition", F.lower("refererDomain").alias("source"),
+        F.coalesce(reached, F.lit(False)).alias("reached")))
+    sessions = visits.groupBy("ip", "_session").agg(
+        F.min_by("source", F.struct("t", "msgOffset", "msgPartition")).alias("source"), F.max("reached").alias("reached"))
+    return sessions.groupBy("source").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("reached").alias("conversions"),
+        (F.count_if("reached") / F.count(F.lit(1))).alias("rate"))
+
+
+def visit_conversion_by_source(spark: SparkSession, base: str, goal_path: str = "/order/confirm") -> DataFrame:
+    return conversion_by_source(accepted_clicks(spark, base, dedupe=True), goal_path)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import cdc
 from ..schemas import ORDER_COLUMNS, ORDER_GOODS_COLUMNS
 from .inputs import envelopes
 
-ORDER_KEEP = ["msgPartition", "msgOffset", "eventType", "logfileNumber", "logfileOffset", "rowIndex", "pos"]
+ORDER_KEEP = ["msgPartition", "msgOffset", "eventType", "logfileNumber", "logfileOffset", "rowIndex", "pos",
+              "executeTime"]
 
 
 def typed_orders(changes: DataFrame) -> DataFrame:
@@ -57,15 +60,15 @@ CURRENT_COLUMNS = ["orderId", "userId", "orderStatus", "isPay", "totalMoney", "r
                    "areaId", "createTime", "payTime"]
 
 
-def current_orders(changes: DataFrame) -> DataFrame:
+def current_orders(changes: DataFrame, columns: Sequence[str] = CURRENT_COLUMNS[1:]) -> DataFrame:
     """Latest state per order by log position; orders whose latest change is a delete are left out."""
     typed = typed_orders(changes).where(F.col("reason").isNull())
-    payload = F.struct(*CURRENT_COLUMNS[1:], (F.col("eventType") == "delete").alias("deleted"))
+    payload = F.struct(*columns, (F.col("eventType") == "delete").alias("deleted"))
     return (typed.groupBy("orderId")
             .agg(F.max_by(payload, F.col("pos")).alias("w"),
                  F.count_distinct(F.col("pos")).alias("changes"))
             .where(~F.col("w.deleted"))
-            .select("orderId", *[F.col(f"w.{c}").alias(c) for c in CURRENT_COLUMNS[1:]], "changes"))
+            .select("orderId", *[F.col(f"w.{c}").alias(c) for c in columns], "changes"))
 
 
 def orders_current(spark: SparkSession, base: str) -> DataFrame:

@@ -116,8 +116,6 @@ class Warehouse:
         if storage.is_committed(self.spark, self.out, "clicks", batch_id):
             return
         rows = widen_clicks(parse_access_log(batch), self.ranges)
-        rows = rows.withColumn("reason", F.coalesce("reason", F.when(F.col("requestDataTime").isNull(),
-                                                                      F.lit("unparsable request time"))))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         storage.write_batch(storage.to_topic(rows.where(F.col("reason").isNull()), CLICK_COLUMNS),
                             self.path("click_log_wide"), batch_id)
