@@ -64,8 +64,8 @@ class Warehouse:
 
     def entries(self, dim: str) -> DataFrame:
         """All committed entries of one dimension, a change repeated in two batches counted once."""
-        log = self.spark.read.parquet(f"{self.path('dim_entries')}/{dim}")
-        return log.drop("batch_id").dropDuplicates(["dimension", "dimKey", "pos"])
+        log = storage.read_log(self.spark, f"{self.path('dim_entries')}/{dim}")
+        return log.dropDuplicates(["dimension", "dimKey", "pos"])
 
     def versions(self, dims, kind: str) -> dict[str, DataFrame]:
         make = dimensions.position_versions if kind == "position" else dimensions.time_versions
@@ -170,21 +170,25 @@ class Warehouse:
         if "availableNow" in trigger:
             query.awaitTermination()
 
-    def run(self, trigger: dict | None = None, max_files: int | None = None) -> None:
-        """Start all jobs. With ``availableNow`` (the default) the change topic is drained first,
-        so event jobs see every committed dimension change; with a processing-time trigger
-        all four queries run side by side until stopped."""
-        trigger = trigger or {"availableNow": True}
+    def start_events(self, trigger: dict, max_files: int | None = None) -> list:
+        return [self.start("clicks", "access_log", self.click_batch, trigger, max_files),
+                self.start("carts", "cart_messages", self.cart_batch, trigger, max_files),
+                self.start("reviews", "review_messages", self.review_batch, trigger, max_files)]
+
+    def run(self, max_files: int | None = None) -> None:
+        """Work through everything landed so far, then return.
+
+        The change topic is drained first, so event jobs see every committed dimension change.
+        """
+        self.run_changes(max_files=max_files)
+        for query in self.start_events({"availableNow": True}, max_files):
+            query.awaitTermination()
+
+    def start_live(self, interval: str = "5 seconds") -> list:
+        """Start all four queries side by side; they take up new messages every ``interval`` until stopped."""
         self.bootstrap()
-        changes = self.start("changes", "change_messages", self.change_batch, trigger, max_files)
-        if "availableNow" in trigger:
-            changes.awaitTermination()
-        others = [self.start("clicks", "access_log", self.click_batch, trigger, max_files),
-                  self.start("carts", "cart_messages", self.cart_batch, trigger, max_files),
-                  self.start("reviews", "review_messages", self.review_batch, trigger, max_files)]
-        if "availableNow" in trigger:
-            for query in others:
-                query.awaitTermination()
+        trigger = {"processingTime": interval}
+        return [self.start("changes", "change_messages", self.change_batch, trigger), *self.start_events(trigger)]
 
     # -- results -----------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -199,7 +203,15 @@ class Warehouse:
         return out
 
     def order_detail_store(self) -> DataFrame:
-        return storage.latest_by_key(self.table("order_detail_store"), "ogId").drop("pos")
+        log = storage.read_log(self.spark, self.path("order_detail_store"))
+        return storage.latest_by_key(log, "ogId").drop("pos")
+
+    def compact(self) -> None:
+        """Rewrite the order-detail log as one row per order line.
+
+        Run it between batches. Readers see the same rows before, during and after.
+        """
+        storage.compact_log(self.spark, self.path("order_detail_store"), lambda log: storage.latest_by_key(log, "ogId"))
 
     def output(self, name: str) -> DataFrame:
         if name == "dimension_sync":
@@ -229,13 +241,50 @@ def run_with_retry(action, attempts: int = 2, pause: float = 1.0):
             time.sleep(pause)
 
 
-def warehouse_run(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None,
-                  trigger: dict | None = None) -> DataFrame:
-    """Run every warehouse job over the landed topics and report each output's row count."""
+class LiveWarehouse:
+    """A warehouse that keeps running. ``queries`` are the handles of its streaming queries.
+
+    When a query fails, all are stopped and started again once, after a pause,
+    from their checkpoints. :meth:`watch` does this while it waits.
+    """
+
+    def __init__(self, house: Warehouse, interval: str = "5 seconds", restarts: int = 1, pause: float = 1.0):
+        self.house, self.interval, self.restarts, self.pause = house, interval, restarts, pause
+        self.queries = house.start_live(interval)
+
+    def watch(self, seconds: float | None = None) -> None:
+        """Supervise the queries for ``seconds``, or until they are stopped; raises when restarts are used up."""
+        end = None if seconds is None else time.monotonic() + seconds
+        while end is None or time.monotonic() < end:
+            failure = next((error for query in self.queries if (error := query.exception())), None)
+            if failure is not None:
+                self.stop()
+                if self.restarts == 0:
+                    raise failure
+                self.restarts -= 1
+                time.sleep(self.pause)
+                self.queries = self.house.start_live(self.interval)
+            elif not any(query.isActive for query in self.queries):
+                return
+            time.sleep(0.2)
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def launch_warehouse(spark: SparkSession, base: str, out: str, checkpoint: str,
+                     interval: str = "5 seconds") -> LiveWarehouse:
+    """Start every warehouse job as a live stream over the landed topics."""
+    return LiveWarehouse(Warehouse(spark, base, out, checkpoint), interval)
+
+
+def warehouse_run(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Run every warehouse job once over the landed topics and report each output's row count."""
     out = out or scratch_dir(spark, "warehouse-out")
     checkpoint = checkpoint or scratch_dir(spark, "warehouse-ckpt")
     house = Warehouse(spark, base, out, checkpoint)
-    run_with_retry(lambda: house.run(trigger))
+    run_with_retry(house.run)
     return house.row_counts()
 
 
