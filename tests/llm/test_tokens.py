@@ -3,6 +3,7 @@
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,7 +27,17 @@ def docs(spark):
 
 def test_encoder_equals_the_library(ids):
     encoder = Encoder(default_tokenizer())
-    assert [encoder.encode(t or "").tolist() for t in TEXTS * 2] == ids * 2
+    assert [encoder.encode(t or "").tolist() for t in TEXTS] == ids
+    assert [found.tolist() for found in encoder.encode_all(pa.array([t or "" for t in TEXTS * 2]))] == ids * 2
+    assert list(encoder.encode_all(pa.array([], pa.string()))) == []
+
+
+def test_encoder_cuts_words_where_the_library_does():
+    texts = [a + b + c for a in ("a", "don't", "12") for b in (" ", "\n", "\r\n", "\t ", "\x1c", "\n\x85", "\0", " \u3000", "\n\xa0", "...")
+             for c in ("b.", "'s", "</s>", "é", "", "3d\n", "中文 字")]
+    encoder = Encoder(default_tokenizer())
+    for text, found in zip(texts, encoder.encode_all(pa.array(texts)), strict=True):
+        assert found.tolist() == encoder.encode(text).tolist(), text
 
 
 def test_store_round_trip(spark, docs, ids, tmp_path):

@@ -128,15 +128,15 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = END_
     is no shuffle, and memory holds one group or one document.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ends_sentence = encoder(tokenizer).encode, sentence_ends(tokenizer)
+        tool, ends_sentence = encoder(tokenizer), sentence_ends(tokenizer)
         sequence = TaskContext.get().partitionId() << 40
         ids: list[int | None] = []
         tokens: list[np.ndarray] = []
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, found in zip(batch.column(0).to_pylist(), tool.encode_all(batch.column(1))):
                 ids.append(doc_id)
-                tokens.append(np.append(encode(text.as_py()), encoder(tokenizer).dtype.type(end_id)))
+                tokens.append(np.append(found, tool.dtype.type(end_id)))
                 held += len(tokens[-1])
                 if held >= GROUP_TOKENS:
                     pieces, used = pack_group(ids, tokens, ends_sentence, length, sequence)

@@ -40,9 +40,11 @@ BLOCKS = ("shard int, block int, dictionary string, width int, start long, doc_i
           "n_tokens array<long>, offsets array<long>, payload binary")
 
 
-def _ids(text: str, tokenizer: str, end_id: int) -> bytes:
+def _ids(texts: pa.Array, tokenizer: str, end_id: int) -> Iterator[bytes]:
+    """The serialized ids of each text, ``end_id`` included."""
     tool = encoder(tokenizer)
-    return np.append(tool.encode(text), tool.dtype.type(end_id)).tobytes()
+    end = tool.dtype.type(end_id).tobytes()
+    return (ids.tobytes() + end for ids in tool.encode_all(texts))
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT, text_column: str = "text") -> bytes:
@@ -53,7 +55,8 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT,
     # The places alone come first: a few bytes from each task, not a few megabytes.
     last = short.select("place").orderBy("place").limit(SAMPLES).agg(F.max("place")).first()[0]
     picked = short.where(F.col("place") <= last).dropDuplicates(["text"]).collect() if last is not None else []
-    samples = [_ids(row["text"], tokenizer, end_id) for row in sorted(picked, key=lambda row: row["place"])]
+    texts = [row["text"] for row in sorted(picked, key=lambda row: row["place"])]
+    samples = list(_ids(pa.array(texts, pa.string()), tokenizer, end_id))
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 8)
     try:
         return zstandard.train_dictionary(size, samples).as_bytes() if size >= 256 else b""
@@ -96,8 +99,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_OF
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), kinds)], names=list(row))
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                raw = _ids(text.as_py(), tokenizer, end_id)
+            for doc_id, raw in zip(batch.column(0).to_pylist(), _ids(batch.column(1), tokenizer, end_id)):
                 ids.append(doc_id)
                 counts.append(len(raw) // width)
                 frames.append(shrink(raw))
