@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from .lookups import is_bounded
 
 
 def closure(nodes: DataFrame) -> DataFrame:
@@ -23,8 +22,6 @@ def closure(nodes: DataFrame) -> DataFrame:
         F.col("_parent").isNotNull() & (F.col("_parent") != F.col("_child")))
     known = nodes.select(F.col("id").alias("_known"))
     links = links.join(known, F.col("_parent") == F.col("_known"), "left_semi")
-    if is_bounded(links):
-        links = F.broadcast(links)
     frontier = links.select(F.col("_child").alias("id"), F.col("_parent").alias("ancestorId"),
                             F.lit(1).alias("depth")).dropDuplicates(["id", "ancestorId"])
     frontier = frontier.checkpoint(eager=True)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.ip import ip_to_number, number_to_ip
-from .lookups import is_bounded
 
 UNKNOWN_COUNTRY = "未知国家"  # unknown country
 UNKNOWN_AREA = "未知地区"  # unknown area
@@ -128,8 +127,6 @@ def geolocate(facts: DataFrame, ip_number: Column, prepared: DataFrame, prefix:
     An invalid IP (null number) or one in no range gets the unknown labels.
     """
     buckets = range_buckets(prepared)
-    if is_bounded(buckets):
-        buckets = F.broadcast(buckets)
     facts = facts.withColumn("_ipnum", ip_number)
     cond = ((F.shiftright(F.col("_ipnum"), BUCKET_BITS) == F.col("_bucket"))
             & (F.col("_begin") <= F.col("_ipnum")) & (F.col("_ipnum") <= F.col("_end")))

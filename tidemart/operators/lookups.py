@@ -1,9 +1,9 @@
 """Many-to-one lookups of facts into dimension versions, with defaults on a miss.
 
 A lookup is a left equi-join on the key text plus a validity residual
-(position or event time). The dimension side is broadcast only when its
-size is proven to be under a bound; above the bound the join shuffles on the
-key, and adaptive execution splits a hot key's fact partitions.
+(position or event time). Spark broadcasts the dimension side while its size
+in bytes is under ``spark.sql.autoBroadcastJoinThreshold``; above it the join
+shuffles on the key, and adaptive execution splits a hot key's fact partitions.
 
 Each lookup adds raw columns ``_{prefix}_*`` in a single join; callers read
 them through :func:`found`, :func:`attr`, :func:`found_or` and
@@ -19,22 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-
-BROADCAST_ROWS_CONF = "tidemart.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    if max_rows is None:
-        max_rows = broadcast_limit(df.sparkSession)
-    return df.limit(max_rows + 1).count() <= max_rows
-
+from pyspark.sql import Column, DataFrame, functions as F
 
 def found(prefix: str) -> Column:
     """The lookup found a present (not deleted) dimension row."""
@@ -56,37 +41,33 @@ def next_key(prefix: str, name: str) -> Column:
     return attr(prefix, name).cast("string")
 
 
-def _side(versions: DataFrame, prefix: str, attrs: Sequence[str], broadcast: bool | None) -> DataFrame:
-    side = versions.select(
+def _side(versions: DataFrame, prefix: str, attrs: Sequence[str]) -> DataFrame:
+    return versions.select(
         F.col("dimKey").alias(f"_{prefix}_vkey"),
         *[F.col(c).alias(f"_{prefix}_{c}") for c in versions.columns if c not in ("dimKey", "attrs")],
         *[F.col(f"attrs.{a}").alias(f"_{prefix}_a_{a}") for a in attrs])
-    if broadcast is None:
-        broadcast = is_bounded(versions)
-    return F.broadcast(side) if broadcast else side
 
 
 def lookup_at_position(facts: DataFrame, versions: DataFrame, key: Column, pos: Column, prefix: str,
-                       attrs: Sequence[str], broadcast: bool | None = None) -> DataFrame:
+                       attrs: Sequence[str]) -> DataFrame:
     """Look up ``key`` in position versions as the dimension stood just before ``pos``."""
-    side = _side(versions, prefix, attrs, broadcast)
+    side = _side(versions, prefix, attrs)
     cond = ((key == F.col(f"_{prefix}_vkey")) & (F.col(f"_{prefix}_fromPos") < pos)
             & (F.col(f"_{prefix}_toPos").isNull() | (pos <= F.col(f"_{prefix}_toPos"))))
     return facts.join(side, cond, "left")
 
 
 def lookup_at_time(facts: DataFrame, versions: DataFrame, key: Column, at: Column, prefix: str,
-                   attrs: Sequence[str], broadcast: bool | None = None) -> DataFrame:
+                   attrs: Sequence[str]) -> DataFrame:
     """Look up ``key`` in time versions as the dimension stood at epoch-millisecond ``at``."""
-    side = _side(versions, prefix, attrs, broadcast)
+    side = _side(versions, prefix, attrs)
     cond = ((key == F.col(f"_{prefix}_vkey")) & (F.col(f"_{prefix}_fromTime") <= at)
             & (F.col(f"_{prefix}_toTime").isNull() | (at < F.col(f"_{prefix}_toTime"))))
     return facts.join(side, cond, "left")
 
 
-def lookup_current(facts: DataFrame, current: DataFrame, key: Column, prefix: str, attrs: Sequence[str],
-                   broadcast: bool | None = None) -> DataFrame:
+def lookup_current(facts: DataFrame, current: DataFrame, key: Column, prefix: str, attrs: Sequence[str]) -> DataFrame:
     """Look up ``key`` in the current state of a dimension (rows with ``dimKey`` and ``attrs``)."""
     versions = current.select("dimKey", F.lit(False).alias("deleted"), "attrs")
-    side = _side(versions, prefix, attrs, broadcast)
+    side = _side(versions, prefix, attrs)
     return facts.join(side, key == F.col(f"_{prefix}_vkey"), "left")

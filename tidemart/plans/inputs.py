@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import cdc, dimensions
-from ..operators.lookups import broadcast_limit
 from ..sources.change_topic import decode_change_messages
 from ..sources.tables import read_table
 
@@ -38,31 +37,6 @@ def all_dimension_entries(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-_SIZES: dict = {}
-
-
-def dimension_row_bounds(spark: SparkSession, base: str) -> dict[str, int]:
-    """Upper bound of the entry count of every dimension: source rows plus change rows.
-
-    Source counts come from Parquet metadata; change counts from one
-    aggregation over the decoded topic. Computed once per input and session.
-    """
-    key = (id(spark), base)
-    if key not in _SIZES:
-        changes = (decode_change_messages(spark, base).groupBy("tableName").count().collect())
-        per_table = {row["tableName"]: row["count"] for row in changes}
-        _SIZES[key] = {dim: read_table(spark, base, dim).count() + per_table.get(dim, 0)
-                       for dim in ("goods", "shops", "goods_cats", "shop_cats", "org")}
-    return _SIZES[key]
-
-
-def broadcastable(spark: SparkSession, base: str, dims) -> dict[str, bool]:
-    """Whether each dimension's versions are small enough, by proven bound, to broadcast."""
-    bounds = dimension_row_bounds(spark, base)
-    limit = broadcast_limit(spark)
-    return {d: bounds[d] <= limit for d in dims}
-
-
 def position_versions(spark: SparkSession, base: str, dims) -> dict[str, DataFrame]:
     return {d: dimensions.position_versions(dimension_entries(spark, base, d)) for d in dims}
 

@@ -2,8 +2,9 @@
 
 Each line sees the dimensions as they stood at its own log position (source
 table plus every dimension change of lower position). All seven lookups are
-as-of joins against small version tables, so with broadcastable dimensions
-the whole widening runs in one stage with no shuffle of the lines.
+as-of joins against small version tables, so where
+Spark broadcasts them the whole widening runs in one stage with no shuffle
+of the lines.
 """
 
 from __future__ import annotations
@@ -12,31 +13,28 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators.lookups import attr, found, found_or, lookup_at_position, next_key
 from ..schemas import ORDER_DETAIL_COLUMNS
-from .inputs import broadcastable, envelopes, position_versions
+from .inputs import envelopes, position_versions
 from .orders import current_orders, typed_order_goods, create_date
 
 ORDER_DETAIL_DIMS = ("goods", "shops", "org", "goods_cats")
 
 
-def widen_order_lines(lines: DataFrame, versions: dict[str, DataFrame],
-                      broadcast: dict[str, bool] | None = None) -> DataFrame:
+def widen_order_lines(lines: DataFrame, versions: dict[str, DataFrame]) -> DataFrame:
     """Add the 15 looked-up columns to typed order lines carrying ``pos``."""
     pos = F.col("pos")
-    b = broadcast or {}
     f = lookup_at_position(lines, versions["goods"], F.col("goodsId").cast("string"), pos, "g",
-                           ["goodsName", "shopId", "goodsCatId"], b.get("goods"))
+                           ["goodsName", "shopId", "goodsCatId"])
     f = lookup_at_position(f, versions["shops"], next_key("g", "shopId"), pos, "s",
-                           ["shopId", "areaId", "shopName", "shopCompany"], b.get("shops"))
+                           ["shopId", "areaId", "shopName", "shopCompany"])
     f = lookup_at_position(f, versions["org"], next_key("s", "areaId"), pos, "c",
-                           ["orgId", "orgName", "parentId"], b.get("org"))
-    f = lookup_at_position(f, versions["org"], next_key("c", "parentId"), pos, "r", ["orgId", "orgName"],
-                           b.get("org"))
+                           ["orgId", "orgName", "parentId"])
+    f = lookup_at_position(f, versions["org"], next_key("c", "parentId"), pos, "r", ["orgId", "orgName"])
     f = lookup_at_position(f, versions["goods_cats"], next_key("g", "goodsCatId"), pos, "t3",
-                           ["catId", "catName", "parentId"], b.get("goods_cats"))
+                           ["catId", "catName", "parentId"])
     f = lookup_at_position(f, versions["goods_cats"], next_key("t3", "parentId"), pos, "t2",
-                           ["catId", "catName", "parentId"], b.get("goods_cats"))
+                           ["catId", "catName", "parentId"])
     f = lookup_at_position(f, versions["goods_cats"], next_key("t2", "parentId"), pos, "t1",
-                           ["catId", "catName"], b.get("goods_cats"))
+                           ["catId", "catName"])
     return f.select(
         *[c for c in lines.columns],
         found_or("g", "goodsName", "").alias("goodsName"),
@@ -60,8 +58,7 @@ def order_detail_rows(spark: SparkSession, base: str) -> DataFrame:
     """Widened accepted order lines with their position columns."""
     changes = envelopes(spark, base)
     lines = typed_order_goods(changes).where(F.col("reason").isNull()).drop("reason")
-    return widen_order_lines(lines, position_versions(spark, base, ORDER_DETAIL_DIMS),
-                             broadcastable(spark, base, ORDER_DETAIL_DIMS))
+    return widen_order_lines(lines, position_versions(spark, base, ORDER_DETAIL_DIMS))
 
 
 def order_detail_wide(spark: SparkSession, base: str) -> DataFrame:
