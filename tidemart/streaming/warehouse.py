@@ -62,14 +62,20 @@ class Warehouse:
                 entries = dimensions.source_entries(read_table(self.spark, self.base, dim), dim)
                 storage.write_batch(entries, f"{self.path('dim_entries')}/{dim}", -1)
 
-    def entries(self, dim: str) -> DataFrame:
-        """All committed entries of one dimension, a change repeated in two batches counted once."""
-        log = storage.read_log(self.spark, f"{self.path('dim_entries')}/{dim}")
+    def entries(self, dim: str, committed: bool = False) -> DataFrame:
+        """All entries of one dimension, a change repeated in two batches counted once.
+
+        With ``committed``, a change batch counts only when all its outputs are
+        written: until then a restart may write its files anew under a reader.
+        """
+        ready = lambda n: not committed or n < 0 or storage.is_committed(self.spark, self.out, "changes", n)
+        log = storage.read_log(self.spark, f"{self.path('dim_entries')}/{dim}", ready)
         return log.dropDuplicates(["dimension", "dimKey", "pos"])
 
     def versions(self, dims, kind: str) -> dict[str, DataFrame]:
         make = dimensions.position_versions if kind == "position" else dimensions.time_versions
-        return {d: make(self.entries(d)) for d in dims}
+        # The change query also needs the batch it is writing; the event queries run beside it.
+        return {d: make(self.entries(d, committed=kind == "time")) for d in dims}
 
     # -- change topic ----------------------------------------------------
     def change_batch(self, batch: DataFrame, batch_id: int) -> None:
