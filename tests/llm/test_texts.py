@@ -48,6 +48,15 @@ def test_licenses(spark):
     assert got[3].n_words == 0 and got[3].first_word is None and got[3].score == 0
 
 
+def test_wrapped_notices(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\n"
+           "License, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one.")
+    texts = [bsd, mpl, "A word before.\n\n# " + mpl.replace("\n", "\n# "), "\n".join(bsd.split()), "Released under the terms\nof the MIT License"]
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.labels for r in rows.orderBy("doc_id").collect()] == ["bsd", "mpl-2", "mpl-2", "bsd", "mit"]
+
+
 def test_url_lists_as_of(spark):
     day = lambda d: datetime(2025, 1, d)
     entries = spark.createDataFrame([

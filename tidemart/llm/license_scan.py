@@ -1,7 +1,8 @@
 """Licence notices in texts: exact phrases, and blocks that contain most of a notice's words.
 
-The second part is an exact set-similarity join between text blocks (lines)
-and notice templates. Words are ordered by how many documents have them,
+The second part is an exact set-similarity join between text blocks and notice
+templates. A block is a line with the words after it, so a notice may be
+wrapped over several lines. Words are ordered by how many documents have them,
 rarest first. A block that contains the required share of a template must
 have one of the template's first few words in that order (prefix filter),
 enough words at all (length filter), and enough words left behind the shared
@@ -11,6 +12,7 @@ over the threshold is missed and none below it is reported.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -27,7 +29,7 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-# Usual notices; a line with most of the words of one carries its label.
+# Usual notices; a block with most of the words of one carries its label.
 TEMPLATES = {
     "mit": "released under the mit license",
     "apache-2": "licensed under the apache license version 2 0",
@@ -66,6 +68,15 @@ def phrase_places(words: Column, phrases: dict[str, str]) -> Column:
     return F.concat(*[places(label, phrase.split()) for label, phrase in phrases.items()])
 
 
+def text_blocks(text: Column, reach: int) -> Column:
+    """The words of each line that has any, with the next ``reach`` words of the text."""
+    def joined(lines: Column) -> Column:
+        return _let(F.transform(lines, lambda x: F.slice(x, 1, reach)), lambda heads: F.transform(
+            lines, lambda x, i: F.concat(x, F.slice(F.flatten(F.slice(heads, i + 2, F.lit(reach))), 1, reach))))
+
+    return _let(F.filter(F.transform(F.split(text, "\n"), words_of), lambda x: F.size(x) > 0), joined)
+
+
 def template_index(words_in_docs: DataFrame, templates: dict[str, str], threshold: float) -> list[tuple]:
     """``label, words (rarest first), needed`` for each template; ``words_in_docs`` has one word per row.
 
@@ -94,13 +105,21 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     prefix = sorted({w for _, words, needed in index for w in words[: len(words) - needed + 1]})
     fewest = min(needed for _, _, needed in index)
 
-    blocks = F.filter(F.transform(F.split("text", "\n"),
-                                  lambda line: F.array_intersect(words_of(line), _strings(vocabulary))),
+    # Twice the longest template: a wrapped notice may hold as many other words as its own.
+    reach = 2 * max(len(text.split()) for text in templates.values())
+    blocks = F.filter(F.transform(text_blocks(F.col("text"), reach), lambda b: F.array_intersect(b, _strings(vocabulary))),
                       lambda b: (F.size(b) >= fewest) & F.arrays_overlap(b, _strings(prefix)))
+
+    def may_hold(words: Column) -> Column:
+        """Whether the whole text has enough words of any template; most texts stop here."""
+        return _let(F.array_intersect(words, _strings(vocabulary)), lambda v: reduce(Column.__or__, [
+            F.size(F.array_intersect(v, _strings(template))) >= needed for _, template, needed in index]))
+
     found = _let(words_of(F.col("text")), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"), phrase_places(w, phrases).alias("base")))
-    scanned = saved(rows.select("doc_id", found.alias("f"), blocks.alias("blocks"))
-                    .select("doc_id", "f.*", "blocks", F.xxhash64("doc_id", "blocks").alias("row_key")))
+        F.size(w).cast("long").alias("n_words"), phrase_places(w, phrases).alias("base"),
+        F.when(may_hold(w), blocks).otherwise(F.array().cast("array<array<string>>")).alias("blocks")))
+    scanned = saved(rows.select("doc_id", found.alias("f"))
+                    .select("doc_id", "f.*", F.xxhash64("doc_id", "f.blocks").alias("row_key")))
 
     # The join: blocks meet templates over the words in the templates' prefixes.
     spark = docs.sparkSession
