@@ -57,6 +57,22 @@ def test_wrapped_notices(spark):
     assert [r.labels for r in rows.orderBy("doc_id").collect()] == ["bsd", "mpl-2", "mpl-2", "bsd", "mit"]
 
 
+def test_other_licenses_with_the_same_wording(spark):
+    texts = {
+        "Released under the BSD license.": "", "Released under the Apache License.": "", "Licensed under CC BY 4.0.": "",
+        "CC BY-SA 4.0": "", "Licensed under CC BY-SA 4.0.": "", "Licensed under the Apache License, Version 1.0.": "",
+        "This work is licensed under the GNU General Public License, version 2.\n3 files": "",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "",
+        "Released under the BSD license.\nPrinted by the MIT Press": "",
+        "Released under the terms of the MIT/X11 license": "mit", "Released under MIT license": "mit",
+        "Licensed under version 2.0 of the Apache License": "apache-2", "Licensed under CC BY NC-SA 4.0": "cc-by-nc",
+        "This work is licensed under the GNU General Public License v3": "gpl-3",
+        "This work is licensed under the GNU General Public License, version 2 or version 3": "gpl-3",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v2.0": "mpl-2"}
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {text: r.labels for text, r in zip(texts, rows.orderBy("doc_id").collect())} == texts
+
+
 def test_url_lists_as_of(spark):
     day = lambda d: datetime(2025, 1, d)
     entries = spark.createDataFrame([

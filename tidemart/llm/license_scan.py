@@ -40,6 +40,23 @@ TEMPLATES = {
 }
 
 
+def _version(name: str, number: int) -> str:
+    """``name`` with ``number`` as its version: the first number behind it, or one in front with "of the"."""
+    return (rf"{name} (?:(?!v?\d )\S+ ){{0,20}}(?:v?\d (?:\d )?or (?:version )?)?v?{number}"
+            rf"|v?{number} (?:0 )?of the {name}")
+
+
+# How a notice names its licence, as a pattern over lower-case words with single spaces.
+# Other licences share the rest of the wording, so a block without the name is no such notice.
+NAMES = {
+    "mit": r"under (?:(?!licen)\S+ ){0,6}mit|mit (?:\S+ )?licen[cs]e|under (?:the )?licen[cs]e mit",
+    "apache-2": _version("apache", 2),
+    "cc-by-nc": "(?:cc|by|sa) nc",
+    "gpl-3": _version("gnu (?!lesser|library|affero|free)\\S+", 3),
+    "mpl-2": _version("mozilla", 2),
+}
+
+
 def words_of(text: Column) -> Column:
     """Lower-case words: runs of digits, letters and all characters beyond ASCII."""
     return F.array_remove(F.split(F.translate(text, UPPER, LOWER), NO_WORD), "")
@@ -77,6 +94,13 @@ def text_blocks(text: Column, reach: int) -> Column:
     return _let(F.filter(F.transform(F.split(text, "\n"), words_of), lambda x: F.size(x) > 0), joined)
 
 
+def named_in(words: Column, labels: list[str], names: dict[str, str]) -> Column:
+    """The labels whose licence is named in ``words``, or that need no name."""
+    return _let(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), lambda line: F.array_compact(F.array(*[
+        F.when(line.rlike(f" (?:{names[label]}) "), F.lit(label)) if label in names else F.lit(label)
+        for label in labels])))
+
+
 def template_index(words_in_docs: DataFrame, templates: dict[str, str], threshold: float) -> list[tuple]:
     """``label, words (rarest first), needed`` for each template; ``words_in_docs`` has one word per row.
 
@@ -89,13 +113,16 @@ def template_index(words_in_docs: DataFrame, templates: dict[str, str], threshol
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
-                  threshold: float = 0.8) -> DataFrame:
+                  threshold: float = 0.8, names: dict[str, str] = NAMES) -> DataFrame:
     """One row per input row: its phrases, the labels of its notices, and the best containment.
 
     Columns: ``doc_id, n_words, n_base, first_word, last_word, base_labels,
     labels, score``. ``score`` is 1 where a phrase stands. Null and empty
     texts have no words and no labels. Ids may be null or repeat; every row
     is judged by its own text. An empty table gives an empty result.
+
+    A block only counts as a notice if it also has the licence's pattern in
+    ``names``; labels without a pattern need none.
     """
     vocabulary = sorted({w for text in templates.values() for w in text.split()})
     rows = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
@@ -107,8 +134,10 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     # Twice the longest template: a wrapped notice may hold as many other words as its own.
     reach = 2 * max(len(text.split()) for text in templates.values())
-    blocks = F.filter(F.transform(text_blocks(F.col("text"), reach), lambda b: F.array_intersect(b, _strings(vocabulary))),
-                      lambda b: (F.size(b) >= fewest) & F.arrays_overlap(b, _strings(prefix)))
+    blocks = F.filter(
+        F.transform(text_blocks(F.col("text"), reach), lambda b: F.struct(
+            F.array_intersect(b, _strings(vocabulary)).alias("words"), named_in(b, list(templates), names).alias("named"))),
+        lambda b: (F.size(b["words"]) >= fewest) & F.arrays_overlap(b["words"], _strings(prefix)))
 
     def may_hold(words: Column) -> Column:
         """Whether the whole text has enough words of any template; most texts stop here."""
@@ -117,7 +146,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     found = _let(words_of(F.col("text")), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), phrase_places(w, phrases).alias("base"),
-        F.when(may_hold(w), blocks).otherwise(F.array().cast("array<array<string>>")).alias("blocks")))
+        F.when(may_hold(w), blocks).otherwise(F.array().cast("array<struct<words:array<string>,named:array<string>>>")).alias("blocks")))
     scanned = saved(rows.select("doc_id", found.alias("f"))
                     .select("doc_id", "f.*", F.xxhash64("doc_id", "f.blocks").alias("row_key")))
 
@@ -127,9 +156,9 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                   for at, word in enumerate(words[: len(words) - needed + 1])]
     index_table = spark.createDataFrame(
         index_rows, "label string, template array<string>, needed int, at int, word string")
-    notices = (scanned.select("row_key", F.explode("blocks").alias("block")).distinct()
-               .select("row_key", "block", F.explode("block").alias("word"))
-               .join(F.broadcast(index_table), "word")
+    notices = (scanned.select("row_key", F.inline("blocks")).distinct()
+               .select("row_key", "named", F.col("words").alias("block"), F.explode("words").alias("word"))
+               .join(F.broadcast(index_table), "word").where(F.array_contains("named", F.col("label")))
                .where((F.size("block") >= F.col("needed")) & (F.size("template") - F.col("at") >= F.col("needed")))
                .select("row_key", "label", (F.size(F.array_intersect("block", "template")) / F.size("template"))
                        .alias("share"), "needed", F.size("template").alias("size"))
