@@ -73,6 +73,16 @@ def test_other_licenses_with_the_same_wording(spark):
     assert {text: r.labels for text, r in zip(texts, rows.orderBy("doc_id").collect())} == texts
 
 
+def test_license_join_order(spark):
+    words = spark.createDataFrame([("the",), ("the",), ("mit",)], "word string")
+    order = license_scan.rarest_first(words, ["mit", "the", "under"])
+    assert order == ["under", "mit", "the"]
+    assert license_scan.template_index(order, {"x": "the mit under the"}, 0.6) == [("x", order, 2)]
+    # Five words each: only the two behind the block's fourth place are left to share.
+    left = license_scan.shared_at_most(*map(F.lit, (5, 3, 5, 0)))
+    assert spark.range(1).select(left).first()[0] == 2
+
+
 def test_url_lists_as_of(spark):
     day = lambda d: datetime(2025, 1, d)
     entries = spark.createDataFrame([

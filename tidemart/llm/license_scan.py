@@ -101,16 +101,23 @@ def named_in(words: Column, labels: list[str], names: dict[str, str]) -> Column:
         for label in labels])))
 
 
-def template_index(words_in_docs: DataFrame, templates: dict[str, str], threshold: float) -> list[tuple]:
-    """``label, words (rarest first), needed`` for each template; ``words_in_docs`` has one word per row.
-
-    Only words of templates are counted, so the result is as small as they are.
-    """
+def rarest_first(words_in_docs: DataFrame, vocabulary: list[str]) -> list[str]:
+    """``vocabulary`` in the order of the join; ``words_in_docs`` has one word of it per row."""
     counts = {row["word"]: row["count"] for row in words_in_docs.groupBy("word").count().collect()}
-    return [(label, sorted(set(text.split()), key=lambda w: (counts.get(w, 0), w)),
+    return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
+
+
+def template_index(order: list[str], templates: dict[str, str], threshold: float) -> list[tuple]:
+    """``label, words (in the given order), needed`` for each template."""
+    return [(label, sorted(set(text.split()), key=order.index),
              ceil(threshold * len(set(text.split())) - 1e-9)) for label, text in templates.items()]
 
 
+def shared_at_most(block_size: Column, block_at: Column, template_size: Column, template_at: Column) -> Column:
+    """How many words a block and a template can share if the first one they share, in order, is at these places."""
+    return F.least(block_size - block_at, template_size - template_at)
+
+
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
                   threshold: float = 0.8, names: dict[str, str] = NAMES) -> DataFrame:
@@ -126,9 +133,9 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     vocabulary = sorted({w for text in templates.values() for w in text.split()})
     rows = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
-    index = template_index(
-        rows.select(F.explode(F.array_intersect(words_of(F.col("text")), _strings(vocabulary))).alias("word")),
-        templates, threshold)
+    order = rarest_first(
+        rows.select(F.explode(F.array_intersect(words_of(F.col("text")), _strings(vocabulary))).alias("word")), vocabulary)
+    index = template_index(order, templates, threshold)
     prefix = sorted({w for _, words, needed in index for w in words[: len(words) - needed + 1]})
     fewest = min(needed for _, _, needed in index)
 
@@ -136,7 +143,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     reach = 2 * max(len(text.split()) for text in templates.values())
     blocks = F.filter(
         F.transform(text_blocks(F.col("text"), reach), lambda b: F.struct(
-            F.array_intersect(b, _strings(vocabulary)).alias("words"), named_in(b, list(templates), names).alias("named"))),
+            F.array_intersect(_strings(order), b).alias("words"), named_in(b, list(templates), names).alias("named"))),
         lambda b: (F.size(b["words"]) >= fewest) & F.arrays_overlap(b["words"], _strings(prefix)))
 
     def may_hold(words: Column) -> Column:
@@ -157,9 +164,9 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     index_table = spark.createDataFrame(
         index_rows, "label string, template array<string>, needed int, at int, word string")
     notices = (scanned.select("row_key", F.inline("blocks")).distinct()
-               .select("row_key", "named", F.col("words").alias("block"), F.explode("words").alias("word"))
+               .select("row_key", "named", F.col("words").alias("block"), F.posexplode("words").alias("block_at", "word"))
                .join(F.broadcast(index_table), "word").where(F.array_contains("named", F.col("label")))
-               .where((F.size("block") >= F.col("needed")) & (F.size("template") - F.col("at") >= F.col("needed")))
+               .where(shared_at_most(F.size("block"), F.col("block_at"), F.size("template"), F.col("at")) >= F.col("needed"))
                .select("row_key", "label", (F.size(F.array_intersect("block", "template")) / F.size("template"))
                        .alias("share"), "needed", F.size("template").alias("size"))
                .where(F.round(F.col("share") * F.col("size")) >= F.col("needed"))
