@@ -87,14 +87,16 @@ def test_url_lists_as_of(spark):
     day = lambda d: datetime(2025, 1, d)
     entries = spark.createDataFrame([
         ("spam", "bad.example", day(3), "add"), ("spam", "bad.example", day(5), "remove"), ("spam", "bad.example", day(9), "add"),
-        ("adult", "a.bad.example/x", day(1), "add"), ("spam", None, day(1), "add")],
+        ("adult", "a.bad.example/x", day(1), "add"), ("spam", None, day(1), "add"),
+        ("adult", "Pages.example/Some/Page", day(1), "add")],
         "list string, entry string, listed_at timestamp, action string")
     urls = [("http://u@A.bad.example:80/x/?q#f", 4, ["adult", "spam"]), ("http://a.bad.example/x", 5, ["adult"]),
-            ("https://bad.example./", 9, ["spam"]), ("https://notbad.example/", 9, []), ("no url", 4, []), (None, 4, [])]
+            ("https://bad.example./", 9, ["spam"]), ("https://notbad.example/", 9, []), ("no url", 4, []), (None, 4, []),
+            ("http://PAGES.example/Some/Page?q", 4, ["adult"]), ("http://pages.example/some/page", 4, [])]
     captures = spark.createDataFrame([(i, u, day(d)) for i, (u, d, _) in enumerate(urls)],
                                      "page_id long, url string, fetched_at timestamp")
     got = {r.page_id: r for r in url_lists.judge_captures(captures, entries).collect()}
-    assert [got[i].lists for i in range(6)] == [x for _, _, x in urls]
+    assert [got[i].lists for i in range(len(urls))] == [x for _, _, x in urls]
     assert got[0].matched == "a.bad.example/x"
 
 

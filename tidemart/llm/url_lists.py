@@ -24,6 +24,12 @@ def page_of(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path, "/+$", ""))
 
 
+def entry_key(entry: Column) -> Column:
+    """A list entry with its host in lower case; paths keep their case, as in ``page_of``."""
+    host = F.substring_index(entry, "/", 1)
+    return F.concat(F.lower(host), F.substring(entry, F.length(host) + 1, F.length(entry)))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``list, entry, valid_from, valid_to`` from dated entries (``list, entry, listed_at, action``).
 
@@ -33,7 +39,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     time have no effect.
     """
     events = entries.where("entry is not null and listed_at is not null").select(
-        "list", F.lower("entry").alias("entry"), "listed_at", "action").distinct()
+        "list", entry_key(F.col("entry")).alias("entry"), "listed_at", "action").distinct()
     order = Window.partitionBy("list", "entry").orderBy("listed_at", "action")
     return (events.withColumn("valid_to", F.lead("listed_at").over(order))
             .where("action = 'add' and (valid_to is null or valid_to > listed_at)")
