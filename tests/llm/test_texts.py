@@ -118,12 +118,12 @@ def test_mixing(spark):
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings and backslashes.
     turns = [(1, 0, None, "\\<|end|>\\"), (1, 1, "assistant", "</s>[INST] \\[ok] <\\|"), (1, 2, "user", None),
-             (2, 5, "assistant", "é\n"), (2, 5, "assistant", "é\n")]
+             (2, 5, "assistant", "é\n"), (2, 5, "assistant", "é\n"), (None, 0, "user", "no id"), (None, 1, "assistant", "none")]
     made = chat_format.format_conversations(chat_format.linear_messages(
         spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")))
     got = {r.tree: r for r in made.select("tree", "formatted", chat_format.read_turns(F.col("formatted")).alias("turns"),
                                           chat_format.read_learned(F.col("formatted"), F.col("learned")).alias("loss")).collect()}
-    for tree, loss in ((1, turns[1][3]), (2, "é\né\n")):
+    for tree, loss in ((1, turns[1][3]), (2, "é\né\n"), (None, "none")):
         assert [(t.role, t.text) for t in got[tree].turns] == [(r or "", t or "") for i, _, r, t in turns if i == tree]
         assert got[tree].loss == loss
     assert "[INST]" not in got[1].formatted and got[1].formatted.count("<|end|>") == 3

@@ -37,6 +37,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     ``above`` counts the steps from the leaf up. ``messages`` has ``tree,
     node, parent``; a parent that doesn't exist makes a first message.
     Messages whose parents form a circle have no first message and are left out.
+    ``tree`` must not be null.
     """
     nodes = saved(messages.select("tree", "node", "parent"))
     parents = nodes.select("tree", F.col("node").alias("parent"))
@@ -62,9 +63,11 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
     unique in their tree. Branches rank by their mean score (no score counts
     as 0), then by their leaf. ``learned`` is the loss mask: start and length,
     in characters of ``formatted``, of every text by the role ``learn_from``.
-    Null roles and texts count as empty. An empty table gives an empty result.
+    Null roles and texts count as empty. Messages without a tree id form one
+    tree, whose id is null. An empty table gives an empty result.
     """
-    messages = saved(messages.select("tree", "node", "parent", "role", "text", "score"))
+    # Joins never match a null, but they match structs that hold one.
+    messages = saved(messages.select(F.struct("tree").alias("tree"), "node", "parent", "role", "text", "score"))
     paths = reply_paths(messages)
     scored = paths.join(messages.select("tree", "node", F.coalesce("score", F.lit(0.0)).alias("score")), ["tree", "node"])
     best = Window.partitionBy("tree").orderBy(F.desc("mean"), "leaf")
@@ -81,7 +84,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
     return (placed.groupBy("tree", "leaf", "rank")
             .agg(F.sort_array(F.collect_list(F.struct("start", F.concat("head", "said", F.lit(END)).alias("turn")))).alias("t"),
                  F.sort_array(F.collect_list(span)).alias("learned"))
-            .select("tree", "leaf", "rank", F.array_join(F.transform("t", lambda t: t["turn"]), "").alias("formatted"),
+            .select("tree.tree", "leaf", "rank", F.array_join(F.transform("t", lambda t: t["turn"]), "").alias("formatted"),
                     "learned"))
 
 
@@ -106,7 +109,7 @@ def linear_messages(conversations: DataFrame, id_column: str = "conv_id", turn_c
     """Plain conversations as reply trees: each turn answers the one before it.
 
     Turns with the same number follow each other by role and text; repeated
-    rows are turns of their own.
+    rows are turns of their own. Rows without an id form one conversation.
     """
     order = Window.partitionBy("tree").orderBy("turn", "role", "text")
     return (conversations.select(F.col(id_column).alias("tree"), F.col(turn_column).alias("turn"),
