@@ -33,6 +33,14 @@ def test_exact_duplicates(spark):
     assert sorted(r.doc_id for r in left.collect()) == [4, 5, 6, 7]
 
 
+def test_repeated_id_with_different_texts(spark):
+    copied, other = "the old mill stands by the river", "seven ships left the harbour at dawn"
+    rows = [(3, copied), (5, copied.upper()), (5, other), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in simhash.one_per_group(docs).collect()} == {rows[0], rows[2], rows[3]}
+    assert {tuple(r) for r in simhash.one_per_group(docs.where("text != upper(text)")).collect()} == {rows[0], rows[2], rows[3]}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(none).count() == 0

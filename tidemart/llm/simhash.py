@@ -220,27 +220,41 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     smallest id in it. Texts without words, nulls included, have fingerprint
     0 and link like any other. Rows without an id take part with a null id:
     they get a component only if a row with an id has their fingerprint.
-    Repeated rows repeat in the result. An empty table gives an empty result.
+    Repeated rows repeat in the result. An id that repeats with different texts
+    links nothing; several components can then have it as their smallest id.
+    An empty table gives an empty result.
 
     Equal fingerprints are merged before the search, so copies cost nothing
     there, however many they are.
     """
     marked = saved(fingerprints(docs, id_column, text_column, words_per_shingle))
-    nodes = saved(marked.groupBy("print").agg(F.min("doc_id").alias("node")).where("node is not null"))
-    # A node id may hold several fingerprints when ids repeat; they then count as linked.
+    # Each fingerprint is a node of its own, since ids may repeat.
+    nodes = saved(marked.groupBy("print").agg(F.min("doc_id").alias("least")).where("least is not null")
+                  .withColumn("node", F.col("print")))
     roots = connected_components(near_links(nodes, max_distance))
-    group = (nodes.join(roots, "node", "left")
-             .select("print", F.coalesce("low", "node").alias("component_id")))
+    placed = nodes.join(roots, "node", "left").select("print", "least", F.coalesce("low", "node").alias("root"))
+    group = (placed.join(placed.groupBy("root").agg(F.min("least").alias("component_id")), "root")
+             .select("print", "component_id"))
     return marked.join(group, "print", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   words_per_shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose id names their group of near-duplicates, and those without an id."""
-    gone = (near_duplicates(docs, id_column, text_column, words_per_shingle, max_distance)
-            .where("doc_id != component_id").select(F.col("doc_id").alias(id_column)).distinct())
-    return docs.join(gone, id_column, "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose id names their group of near-duplicates, and those without an id.
+
+    Where an id repeats with different texts, each text is judged by its own group.
+    """
+    judged = near_duplicates(docs, id_column, text_column, words_per_shingle, max_distance).select(
+        "doc_id", "fingerprint", (F.col("doc_id") != F.col("component_id")).alias("gone"))
+    gone, kept = judged.where("gone").drop("gone").distinct(), judged.where("not gone").select("doc_id")
+    if gone.join(kept, "doc_id", "left_semi").isEmpty():
+        return docs.join(gone.select(F.col("doc_id").alias(id_column)).distinct(), id_column, "left_anti").select(*docs.columns)
+    # Some ids have rows of both kinds, which only the fingerprint tells apart.
+    print_of = F.udf(lambda text: f"{simhash(text or '', words_per_shingle):016x}")
+    return (docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("doc_id"),
+                        print_of(text_column).alias("fingerprint"))
+            .join(gone, ["doc_id", "fingerprint"], "left_anti").select("row.*"))
 
 
 def documents_near_dedup(spark: SparkSession, base: str) -> DataFrame:
