@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # A plain integer: optional sign, then ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A plain decimal: optional sign, digits, optionally a point followed by digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_number(text: Column, sql_type: str) -> Column:

@@ -9,7 +9,7 @@ OUTPUT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # English month abbreviations of access-log times, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-LOG_TIME = r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+LOG_TIME = r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def log_time_to_wallclock(request_time: Column) -> Column:

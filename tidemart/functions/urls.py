@@ -12,5 +12,5 @@ def url_host(url: Column) -> Column:
     non-ASCII characters are kept. Null when there is no ``://`` or no host.
     """
     authority = F.regexp_extract(url, r"://([^/?#]*)", 1)
-    host = F.regexp_replace(F.regexp_replace(authority, r"^.*@", ""), r":[0-9]*$", "")
+    host = F.regexp_replace(F.regexp_replace(authority, r"^.*@", ""), r":[0-9]*\z", "")
     return F.when(url.contains("://") & (host != ""), host)

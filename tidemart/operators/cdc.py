@@ -29,7 +29,7 @@ def subscription_matches(entries: DataFrame, patterns: Sequence[str] = DEFAULT_S
     name = F.concat_ws(".", F.coalesce("schemaName", F.lit("")), F.coalesce("tableName", F.lit("")))
     cond = F.lit(False)
     for pattern in patterns:
-        cond = cond | name.rlike(f"^(?:{pattern})$")
+        cond = cond | name.rlike(rf"^(?:{pattern})\z")
     return cond
 
 

@@ -15,7 +15,7 @@ from ..functions.times import EPOCH_RANGE
 # user comes before host, a backslash escapes the next character in quoted fields.
 ACCESS_LOG_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) ([^" ]+)" (\d{3}) (\d+|-) '
-    r'"((?:[^"\\]++|\\.)*+)" "((?:[^"\\]++|\\.)*+)"$'
+    r'"((?:[^"\\]++|\\.)*+)" "((?:[^"\\]++|\\.)*+)"\z'
 )
 ACCESS_LOG_FIELDS = ["uid", "ip", "ident", "requestTime", "requestMethod", "requestUrl",
                      "requestProtocol", "requestStatus", "requestBodyBytes", "referer", "userAgent"]
@@ -23,8 +23,8 @@ ACCESS_LOG_FIELDS = ["uid", "ip", "ident", "requestTime", "requestMethod", "requ
 CART_FIELDS = ["addTime", "count", "goodsId", "guid", "ip", "userId"]
 COMMENT_FIELDS = ["userId", "userName", "orderGoodsId", "starScore", "comments", "assetsViedoJSON",
                   "goodsId", "timestamp"]
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-EPOCH_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+EPOCH_TEXT = r"^-?[0-9]+\z"
 TOPIC_COLUMNS = ["msgPartition", "msgOffset"]
 
 
@@ -32,33 +32,57 @@ def dash_to_null(col: Column) -> Column:
     return F.when(col != "-", col)
 
 
+def _log_fields(line: Column, quoted: Column) -> Column:
+    """The fields of an access-log line as an array; null where the line has another shape.
+
+    ``quoted`` is the line cut at its quotes. With six quotes and no backslash
+    they can only be those around the request, the referer and the agent, so
+    the short texts between them are matched and cut at their spaces. Only
+    other lines are matched as a whole.
+    """
+    piece = [F.get(quoted, F.lit(i)) for i in range(7)]
+    fits = (piece[0].rlike(r"^\S+ \S+ \S+ \[[^\]]+\] \z") & piece[1].rlike(r"^\S+ \S+ [^ ]+\z")
+            & piece[2].rlike(r"^ \d{3} (\d+|-) \z") & (piece[4] == " ") & (piece[6] == ""))
+    client, request, status = F.split(piece[0], " ", 4), F.split(piece[1], " "), F.split(piece[2], " ")
+    bracketed = F.get(client, F.lit(3))
+    cut = F.array(*[F.get(client, F.lit(i)) for i in range(3)], F.substring(bracketed, F.lit(2), F.length(bracketed) - 3),
+                  *[F.get(request, F.lit(i)) for i in range(3)], F.get(status, F.lit(1)), F.get(status, F.lit(2)),
+                  piece[3], piece[5])
+    matched = F.array(*[F.regexp_extract(line, ACCESS_LOG_PATTERN, i + 1) for i in range(len(ACCESS_LOG_FIELDS))])
+    plain = ~line.contains("\\") & (F.size(quoted) == 7)
+    return F.when(plain, F.when(fits, cut)).when(line.rlike(ACCESS_LOG_PATTERN), matched)
+
+
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """Split access-log ``line`` into ten fields; other shapes are rejected."""
     line = F.col("line")
-    part = {name: F.regexp_extract(line, ACCESS_LOG_PATTERN, i + 1) for i, name in enumerate(ACCESS_LOG_FIELDS)}
-    ok = line.rlike(ACCESS_LOG_PATTERN)
-    fields = [
-        dash_to_null(part["uid"]).alias("uid"), part["ip"].alias("ip"),
-        part["requestTime"].alias("requestTime"), part["requestMethod"].alias("requestMethod"),
-        part["requestUrl"].alias("requestUrl"), part["requestProtocol"].alias("requestProtocol"),
-        part["requestStatus"].alias("requestStatus"),
-        F.when(part["requestBodyBytes"] == "-", F.lit("0")).otherwise(part["requestBodyBytes"]).alias("requestBodyBytes"),
-        dash_to_null(part["referer"]).alias("referer"), dash_to_null(part["userAgent"]).alias("userAgent"),
-    ]
-    reason = F.when(line.isNull() | (line == ""), F.lit("empty line")).when(~ok, F.lit("line does not match the log format"))
-    return lines.select(*TOPIC_COLUMNS, "msgTime", "line",
-                        *fields,
+    quoted = lines.select(*TOPIC_COLUMNS, "msgTime", "line", F.split(line, '"', -1).alias("_quoted"))
+    # As a generated row the fields are found once, however often they are used.
+    found = quoted.select(*TOPIC_COLUMNS, "msgTime", "line",
+                          F.explode(F.array(_log_fields(line, F.col("_quoted")))).alias("_fields"))
+    part = {name: F.get("_fields", F.lit(i)) for i, name in enumerate(ACCESS_LOG_FIELDS)}
+    changed = {"uid": dash_to_null(part["uid"]), "referer": dash_to_null(part["referer"]), "userAgent": dash_to_null(part["userAgent"]),
+               "requestBodyBytes": F.when(part["requestBodyBytes"] == "-", F.lit("0")).otherwise(part["requestBodyBytes"])}
+    reason = (F.when(line.isNull() | (line == ""), F.lit("empty line"))
+              .when(F.col("_fields").isNull(), F.lit("line does not match the log format")))
+    return found.select(*TOPIC_COLUMNS, "msgTime", "line",
+                        *[changed.get(name, part[name]).alias(name) for name in ACCESS_LOG_FIELDS if name != "ident"],
                         reason.alias("reason"))
 
 
 def _json_object(payload: Column, fields) -> Column:
     """The fields of a text that is one JSON object; null for any other text.
 
-    Read as the only element of an array, so that content behind the object shows.
+    Read as the only element of an array, so that content behind the object
+    shows, unless that closes the array. Texts that could are also read as the
+    value of a field, where they can't.
     """
     schema = "array<struct<" + ", ".join(f"`{name}`: string" for name in fields) + ">>"
     parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), schema, {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    field = F.from_json(F.concat(F.lit('{"field":'), payload, F.lit("}")), "field string, _corrupt_record string",
+                        {"allowSingleQuotes": "false"})
+    whole = ~payload.contains("]") | field.getField("_corrupt_record").isNull()
+    return F.when((F.size(parsed) == 1) & whole, F.get(parsed, F.lit(0)))
 
 
 def _epoch_millis(text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-
+from ..session import checkpointed
 
 def closure(nodes: DataFrame) -> DataFrame:
     """``nodes(id, parent)`` -> ``(id, ancestorId, depth)`` for every ancestor at any depth.
@@ -24,14 +24,14 @@ def closure(nodes: DataFrame) -> DataFrame:
     links = links.join(known, F.col("_parent") == F.col("_known"), "left_semi")
     frontier = links.select(F.col("_child").alias("id"), F.col("_parent").alias("ancestorId"),
                             F.lit(1).alias("depth")).dropDuplicates(["id", "ancestorId"])
-    frontier = frontier.checkpoint(eager=True)
+    frontier = checkpointed(frontier)
     found = frontier
     while frontier.limit(1).count() > 0:
         step = (frontier.join(links, F.col("ancestorId") == F.col("_child"))
                 .select("id", F.col("_parent").alias("ancestorId"), (F.col("depth") + 1).alias("depth"))
                 .where("id != ancestorId")
                 .dropDuplicates(["id", "ancestorId"]))
-        step = step.join(found, ["id", "ancestorId"], "left_anti").checkpoint(eager=True)
-        found = found.unionByName(step).checkpoint(eager=True)
+        step = checkpointed(step.join(found, ["id", "ancestorId"], "left_anti"))
+        found = checkpointed(found.unionByName(step))
         frontier = step
     return found

@@ -19,7 +19,7 @@ from ..operators.events import parse_access_log as parse_lines
 from ..schemas import CLICK_COLUMNS
 from ..sources.tables import read_table, require_table
 
-GOODS_PAGE = r"^/goods/([0-9]+)\.html$"
+GOODS_PAGE = r"^/goods/([0-9]+)\.html\z"
 
 
 def landed_lines(spark: SparkSession, base: str) -> DataFrame:
