@@ -1,5 +1,7 @@
 """The warehouse as a live stream, and compaction of its keyed log."""
 
+from pyspark.sql import functions as F
+
 from tidemart.plans.order_detail import order_detail_store
 from tidemart.streaming import storage
 from tidemart.streaming.compaction import needed_entries, order_detail_store_compaction
@@ -35,7 +37,7 @@ def test_live_run_restarts_once_and_takes_up_new_messages(spark, data_dir, tmp_p
         spark.read.parquet(f"{data_dir}/{name}.parquet").limit(300).write.parquet(f"{base}/{name}.parquet")
     house = StopsOnce(spark, base, str(tmp_path / "out"), str(tmp_path / "state"))
     live = LiveWarehouse(house, "1 second")
-    done = lambda name, batch: lambda: storage.is_committed(spark, house.out, name, batch)
+    done = lambda name, batch: lambda: house.marks[name].reaches(batch)
     try:
         for name in ("changes", "clicks", "carts", "reviews"):
             wait_for(live, done(name, 0))
@@ -51,25 +53,62 @@ def test_live_run_restarts_once_and_takes_up_new_messages(spark, data_dir, tmp_p
     finally:
         live.stop()
     stored = sorted(map(str, house.order_detail_store().collect()))
-    house.compact()
+    synced = sorted(map(str, house.dimension_sync().collect()))
+    house.upkeep()
     assert stored and sorted(map(str, house.order_detail_store().collect())) == stored
+    assert sorted(map(str, house.dimension_sync().collect())) == synced
 
 
 def test_old_changes_do_not_replace_compacted_rows(spark, tmp_path):
-    path, shrink = str(tmp_path / "log"), lambda log: storage.latest_by_key(log, "k")
-    read = lambda: sorted(tuple(r) for r in storage.read_log(spark, path).select("k", "pos", "v").collect())
+    log, shrink = storage.KeyedLog(spark, str(tmp_path / "log")), lambda log: storage.latest_by_key(log, "k")
+    read = lambda: sorted(tuple(r) for r in log.read().select("k", "pos", "v").collect())
     rows = lambda *data: spark.createDataFrame(data, "k int, pos int, v string")
-    storage.write_batch(rows((1, 5, "gone"), (2, 1, None)), path, 0)
-    storage.write_batch(rows((1, 3, "old"), (2, 2, "")), path, 1)
-    storage.compact_log(spark, path, shrink)
-    storage.compact_log(spark, path, shrink)
+    log.append(rows((1, 5, "gone"), (2, 1, None)), 0)
+    log.append(rows((1, 3, "old"), (2, 2, "")), 1)
+    log.compact(shrink)
+    log.compact(shrink)
     assert read() == [(1, 5, "gone"), (2, 2, "")]
-    storage.write_batch(rows((1, 4, "late"), (2, 9, "new")), path, 2)
+    log.append(rows((1, 4, "late"), (2, 9, "new")), 2)
     assert len(read()) == 4
-    storage.compact_log(spark, path, shrink)
+    log.compact(shrink)
     assert read() == [(1, 5, "gone"), (2, 9, "new")]
 
 
+def test_the_cost_of_a_batch_does_not_grow(spark, tmp_path):
+    log, mark = storage.KeyedLog(spark, str(tmp_path / "log")), storage.Mark(spark, str(tmp_path / "marks"))
+    row = spark.range(1).coalesce(1)
+    cost = {}
+    for batch in range(31):
+        log.append(row.withColumn("pos", F.lit(batch)), batch)
+        mark.move(batch, 1000 + batch)
+        cost[batch] = [len(storage.names(spark, str(tmp_path / name))) for name in ("log", "log_compacted", "marks")]
+        cost[batch].append(len(log.folders(batch)[0]))
+        if batch % 5 == 4:
+            log.compact(lambda rows: storage.latest_by_key(rows, "id"), upto=batch)
+    assert cost[30] == cost[10]
+    assert mark.read() == (30, 1030) and mark.reaches(30) and not mark.reaches(31)
+    assert storage.Mark(spark, str(tmp_path / "marks")).read() == (30, 1030)
+
+
+def test_readers_keep_their_files(spark, tmp_path):
+    log, shrink = storage.KeyedLog(spark, str(tmp_path / "log")), lambda rows: storage.latest_by_key(rows, "id")
+    rows = lambda pos: spark.range(3).withColumn("pos", F.lit(pos))
+    log.append(rows(0), 0)
+    log.append(rows(1), 1)
+    with log.reading():
+        before = log.read()
+        log.compact(shrink)
+        log.append(rows(2), 2)
+        log.compact(shrink)
+        assert before.count() == 6
+    assert storage.names(spark, f"{tmp_path}/log") == [] and storage.names(spark, f"{tmp_path}/log_compacted") == ["upto=2"]
+    log.append(rows(3), 3)
+    later = storage.KeyedLog(spark, log.path)  # another run reads everything, and removes only what it wrote itself
+    later.compact(shrink)
+    assert [r.pos for r in later.read().collect()] == [3, 3, 3]
+    assert storage.names(spark, log.path) == ["batch_id=3"]
+
+
 def test_compacted_order_details_equal_the_store(spark, data_dir):
     compacted = order_detail_store_compaction(spark, data_dir)
     store = order_detail_store(spark, data_dir)

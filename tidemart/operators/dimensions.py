@@ -117,6 +117,15 @@ def current(dim_entries: DataFrame) -> DataFrame:
     return latest(dim_entries).where(~F.col("deleted"))
 
 
+def of_keys(dim_entries: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The entries that a lookup of column ``key`` of a batch of ``facts`` can find.
+
+    Versions are then built for the keys in the batch, and not for the whole dimension.
+    """
+    keys = facts.select(F.col(key).cast("string").alias("dimKey")).distinct()
+    return dim_entries.join(keys, "dimKey", "left_semi")
+
+
 def position_versions(dim_entries: DataFrame) -> DataFrame:
     """Validity intervals in log-position order: entry valid for facts with fromPos < pos <= toPos."""
     w = Window.partitionBy("dimKey").orderBy("pos")

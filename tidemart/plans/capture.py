@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cdc
 from ..operators.envelope_codec import decode_messages, encode_envelopes as encode
 from ..session import scratch_dir
+from ..sources.connectors import Connector, as_messages
 from ..sources.tables import read_table
 
+CHANGE_TOPIC = "change_messages"
 
 # Reference SQL (DuckDB) of the marker filter over the binlog_entries table.
 DROP_TXN_MARKERS_SQL = """
@@ -51,23 +53,14 @@ def encode_envelopes(spark: SparkSession, base: str) -> DataFrame:
     return encode(cdc.flatten_rows(log_entries(spark, base)))
 
 
-def publish_changes(envelopes: DataFrame, topic_path: str) -> None:
-    """Append encoded envelopes to a landed change topic (no message key).
+def capture_changes(spark: SparkSession, base: str, patterns: Sequence[str] = cdc.DEFAULT_SUBSCRIPTION,
+                    sink: Connector | None = None) -> DataFrame:
+    """Publish the changes of subscribed tables to the change topic; returns what the topic now carries, decoded.
 
-    A Kafka deployment writes the same ``value`` column with
-    ``write.format("kafka")``; here the topic is a Parquet folder.
+    The messages go through the connector ``sink``, without a key; by default to a new Parquet folder.
     """
-    encoded = encode(envelopes).select("value")
-    encoded.write.mode("append").parquet(topic_path)
-
-
-def capture_changes(spark: SparkSession, base: str,
-                    patterns: Sequence[str] = cdc.DEFAULT_SUBSCRIPTION, topic_path: str | None = None) -> DataFrame:
-    """Run the capture job into a topic folder and return what the topic now carries, decoded."""
-    topic_path = topic_path or scratch_dir(spark, "change-topic")
-    publish_changes(cdc.capture(log_entries(spark, base), patterns), topic_path)
-    landed = spark.read.parquet(topic_path).select(
-        F.lit(0).alias("msgPartition"), F.lit(0).cast("bigint").alias("msgOffset"),
-        F.current_timestamp().alias("msgTime"), "value")
+    sink = sink or Connector("parquet", {"path": scratch_dir(spark, "change-topic") + "/{topic}"})
+    sink.write(encode(cdc.capture(log_entries(spark, base), patterns)), CHANGE_TOPIC, 0)
+    landed = as_messages(sink.read(spark, CHANGE_TOPIC), "value")
     return decode_messages(landed).select("logfileName", "logfileOffset", "executeTime", "schemaName",
                                           "tableName", "eventType", "columns", "rowIndex")

@@ -2,49 +2,38 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ..session import scratch_dir
-from ..sources.tables import TOPIC_PAYLOAD, table_path
+from ..sources.connectors import Connector, as_messages, landed_topics
+from ..sources.tables import TOPIC_PAYLOAD
 from . import storage
 
 
-def topic_source_path(base: str, topic: str) -> str:
-    """Stream source path of a landed topic: its folder, or a single landed file as a glob."""
-    path = table_path(base, topic)
-    if "://" not in path and os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
-
-
-def topic_stream(spark: SparkSession, base: str, topic: str, max_files: int | None = None) -> DataFrame:
-    """A landed topic as a streaming DataFrame with its declared schema."""
-    schema = spark.read.parquet(table_path(base, topic)).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(topic_source_path(base, topic))
+def topic_stream(spark: SparkSession, base: str, topic: str) -> DataFrame:
+    """A landed topic as a stream of messages."""
+    return as_messages(landed_topics(base).stream(spark, topic), TOPIC_PAYLOAD[topic])
 
 
 def read_text_topic(spark: SparkSession, base: str, topic: str = "access_log", start: str = "latest",
-                    checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
+                    checkpoint: str | None = None, sink: str | None = None, source: Connector | None = None) -> DataFrame:
     """Consume a text topic once from its stored offsets; return the messages of this run.
 
     Offsets live in ``checkpoint``; a second run with the same checkpoint
     returns no message twice. With no stored offsets, ``start="latest"``
     records the topic's current end and returns nothing, and
-    ``start="earliest"`` reads from the beginning. Paths may lie on any file
-    system that Spark reads.
+    ``start="earliest"`` reads from the beginning. The topic is landed below
+    ``base``, or stands behind any connector given as ``source``. Paths may lie
+    on any file system that Spark reads.
     """
     checkpoint = checkpoint or scratch_dir(spark, f"read-{topic}")
     sink = sink or scratch_dir(spark, f"read-{topic}-out")
     payload = TOPIC_PAYLOAD[topic]
     fresh = not storage.exists(spark, f"{checkpoint.rstrip('/')}/offsets")
-    stream = topic_stream(spark, base, topic).select(
-        "msgPartition", "msgOffset", "msgTime", F.col(payload).cast("string").alias("value"))
+    stream = as_messages((source or landed_topics(base)).stream(spark, topic, start), payload).select(
+        "msgPartition", "msgOffset", "msgTime", F.col(payload).alias("value"))
     out = f"{sink.rstrip('/')}/run={uuid.uuid4().hex}"
     skip = fresh and start == "latest"
 
@@ -72,23 +61,24 @@ def stream_tap(stream: DataFrame, label: str, rows: int = 20):
 
 
 def tap_topic(spark: SparkSession, base: str, topic: str = "cart_messages", label: str | None = None,
-              rows: int = 5, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+              rows: int = 5, checkpoint: str | None = None, source: Connector | None = None) -> DataFrame:
     """Tap a landed topic once: print each micro-batch's first rows under a label.
 
     Returns one row per tapped batch (label, batch id, rows in the batch), so
-    a run can be checked without reading the console.
+    a run can be checked without reading the console. The rows are counted on
+    the way to the first ones by position, so a batch is read once.
     """
-    label = label or topic
-    out = out or scratch_dir(spark, f"tap-{topic}")
-    checkpoint = checkpoint or scratch_dir(spark, f"tap-{topic}-ckpt")
+    label, payload = label or topic, TOPIC_PAYLOAD[topic]
+    counts: list[tuple[str, int, int]] = []
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"== {label} batch {batch_id}")
-        batch.show(rows, truncate=80)
-        (batch.groupBy().count().select(F.lit(label).alias("label"), F.lit(batch_id).alias("batchId"),
-                                        F.col("count").alias("rows"))
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
-
-    (topic_stream(spark, base, topic).writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
+        seen = Observation()
+        counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
+        first = counted.orderBy("msgPartition", "msgOffset").limit(rows).collect()
+        print(f"== {label} batch {batch_id}", *[f"{r.msgPartition}/{r.msgOffset} {str(r[payload])[:80]}" for r in first], sep="\n")
+        counts.append((label, batch_id, seen.get["rows"]))
+
+    stream = as_messages((source or landed_topics(base)).stream(spark, topic), payload)
+    (stream.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint or scratch_dir(spark, f"tap-{topic}-ckpt"))
      .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(out).drop("batch_id")
+    return spark.createDataFrame(counts, "label string, batchId int, rows bigint")

@@ -8,17 +8,23 @@
 * Access log, cart and review topics feed one query each; cart and review
   batches read the latest committed dimension entries and replay them as of
   each event's time.
-* Every output is written per batch with overwrite (idempotent), and a
-  commit marker is written last; a restarted run skips committed batches.
-  Source offsets live in each query's checkpoint.
+* Topics are read and the wide rows published through any connector the
+  caller names. By default both are Parquet folders, one per batch, so a batch
+  written again replaces its first attempt.
+* A high-water mark of committed batches moves last; a restarted run skips
+  what it has reached. Source offsets live in each query's checkpoint.
+* :meth:`Warehouse.upkeep` compacts the stored tables between batches.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ..operators import cdc, dimensions, iprange
 from ..operators.envelope_codec import decode_messages
@@ -33,161 +39,211 @@ from ..functions.times import normalize_epoch_time
 from ..operators.lookups import found_or, lookup_at_time
 from ..schemas import CART_COLUMNS, CLICK_COLUMNS, COMMENT_COLUMNS, DIMENSIONS, GOODS_WIDE_COLUMNS, \
     ORDER_COLUMNS, ORDER_DETAIL_COLUMNS
-from ..session import scratch_dir
-from ..sources.tables import read_table, require_table
+from ..session import checkpointed, scratch_dir
+from ..sources.connectors import Connector, as_messages, landed_topics
+from ..sources.tables import TOPIC_PAYLOAD, read_table, require_table
 from . import storage
-from .topics import topic_stream
+from .compaction import latest_lines, needed_entries, oldest_lookup
 
 DIMS = tuple(DIMENSIONS)
-OUTPUTS = ["dimension_sync", "orders_typed", "order_detail_wide", "order_detail_store", "goods_wide",
-           "click_log_wide", "cart_wide", "comments_wide"]
+# The wide streams: the topic of each, and the query that writes it.
+WIDE_TOPICS = {"orders_typed": ("dwd_order", "changes"), "order_detail_wide": ("dwd_order_detail", "changes"),
+               "goods_wide": ("dwd_goods", "changes"), "click_log_wide": ("dwd_click_log", "clicks"),
+               "cart_wide": ("dwd_cart", "carts"), "comments_wide": ("dwd_comments", "reviews")}
+OUTPUTS = ["dimension_sync", "order_detail_store", *WIDE_TOPICS]
 
 
 class Warehouse:
-    """Locations and shared state of one warehouse deployment."""
+    """Locations and shared state of one warehouse deployment.
 
-    def __init__(self, spark: SparkSession, base: str, out: str, checkpoint: str):
+    ``sources`` and ``sink`` are the connectors of the topics to read and of the
+    wide topics to publish; without them, topics are landed below ``base`` and
+    published below ``out``. A query without stored offsets starts at ``start``.
+    With ``upkeep_every``, the stored tables are compacted after so many change batches.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, out: str, checkpoint: str, sources: Connector | None = None,
+                 sink: Connector | None = None, start: str = "earliest", upkeep_every: int | None = None):
+        self.upkeep_every = upkeep_every
         self.spark, self.base, self.out, self.checkpoint = spark, base, out.rstrip("/"), checkpoint.rstrip("/")
+        self.sources, self.start_at = sources or landed_topics(base), start
+        self.sink = sink or Connector("parquet", {"path": f"{self.out}/{{topic}}/batch_id={{batch}}"})
+        self.marks = {name: storage.Mark(spark, f"{self.out}/_commits/{name}") for name in ("changes", "clicks", "carts", "reviews")}
+        self.dims = {dim: storage.KeyedLog(spark, f"{self.out}/dim_entries/{dim}") for dim in DIMS}
+        self.lines = storage.KeyedLog(spark, f"{self.out}/order_detail_store")
         # Fail at start when the range table is missing; prepare it once per launch.
-        self.ranges = iprange.prepare_ranges(require_table(spark, base, "ip_ranges")).checkpoint(eager=True)
+        self.ranges = checkpointed(iprange.prepare_ranges(require_table(spark, base, "ip_ranges")))
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
+    def publish(self, name: str, rows: DataFrame, columns: list[str], batch_id: int) -> None:
+        """Send wide rows to their topic, one JSON object each."""
+        self.sink.write(storage.to_topic(rows, columns), WIDE_TOPICS[name][0], batch_id)
+
     # -- dimension state -------------------------------------------------
     def bootstrap(self) -> None:
         """Load the source snapshots as the lowest-position entries (batch -1), once."""
-        for dim in DIMS:
-            if not storage.exists(self.spark, f"{self.path('dim_entries')}/{dim}/batch_id=-1/_SUCCESS"):
-                entries = dimensions.source_entries(read_table(self.spark, self.base, dim), dim)
-                storage.write_batch(entries, f"{self.path('dim_entries')}/{dim}", -1)
+        for dim, log in self.dims.items():
+            if not log.folders(upto=None)[0]:
+                log.append(dimensions.source_entries(read_table(self.spark, self.base, dim), dim), -1)
 
-    def entries(self, dim: str, committed: bool = False) -> DataFrame:
-        """All entries of one dimension, a change repeated in two batches counted once.
+    def entries(self, dim: str, upto: int | None = None) -> DataFrame:
+        """Entries of one dimension up to a change batch, a change repeated in two batches counted once.
 
-        With ``committed``, a change batch counts only when all its outputs are
-        written: until then a restart may write its files anew under a reader.
+        Without ``upto`` only committed batches count: until then a restart may
+        write a batch's files anew under a reader.
         """
-        ready = lambda n: not committed or n < 0 or storage.is_committed(self.spark, self.out, "changes", n)
-        log = storage.read_log(self.spark, f"{self.path('dim_entries')}/{dim}", ready)
-        return log.dropDuplicates(["dimension", "dimKey", "pos"])
-
-    def versions(self, dims, kind: str) -> dict[str, DataFrame]:
-        make = dimensions.position_versions if kind == "position" else dimensions.time_versions
-        # The change query also needs the batch it is writing; the event queries run beside it.
-        return {d: make(self.entries(d, committed=kind == "time")) for d in dims}
+        upto = self.marks["changes"].read()[0] if upto is None else upto
+        return self.dims[dim].read(upto).dropDuplicates(["dimension", "dimKey", "pos"])
+
+    @contextmanager
+    def reading(self) -> Iterator[None]:
+        """Keeps the files of the stored tables while their rows are in use, whatever upkeep does meanwhile."""
+        with ExitStack() as logs:
+            for log in (*self.dims.values(), self.lines):
+                logs.enter_context(log.reading())
+            yield
+
+    def upkeep(self, retention_hours: float = 24) -> None:
+        """Keep the stored tables small: one row per order line, and the dimension entries still needed.
+
+        Those are the latest entry of every key and all that a lookup as of the
+        last ``retention_hours`` needs. Run it whenever batches have piled up.
+        """
+        batch, newest = self.marks["changes"].read()
+        keep_from = oldest_lookup(newest, retention_hours)
+        for log in self.dims.values():
+            log.compact(lambda history: needed_entries(history, keep_from), upto=batch)
+        if batch >= 0:
+            self.lines.compact(latest_lines, upto=batch)
 
     # -- change topic ----------------------------------------------------
     def change_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        if storage.is_committed(spark, self.out, "changes", batch_id):
+        done, newest = self.marks["changes"].read()
+        if batch_id <= done:
             return
+        with self.reading():
+            newest = self.write_changes(batch, batch_id, newest)
+        self.marks["changes"].move(batch_id, newest)
+        if self.upkeep_every and (batch_id + 1) % self.upkeep_every == 0:
+            self.upkeep()
+
+    def write_changes(self, batch: DataFrame, batch_id: int, newest: int | None) -> int | None:
+        """Write all outputs of one change batch; returns the greatest execute time so far."""
+        seen = Observation()
         decoded = decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            storage.write_batch(decoded.where(F.col("reason").isNotNull())
+            counted = decoded.observe(seen, F.max(F.when(F.col("reason").isNull(), F.col("executeTime"))).alias("newest"))
+            storage.write_batch(counted.where(F.col("reason").isNotNull())
                                 .select("msgPartition", "msgOffset", "msgTime", "value", "reason"),
                                 self.path("change_rejects"), batch_id)
             changes = cdc.with_position(decoded.where(F.col("reason").isNull()))
             # 1. Commit this batch's dimension changes before any fact is enriched.
             for dim in DIMS:
-                storage.write_batch(dimensions.change_entries(changes, dim), f"{self.path('dim_entries')}/{dim}",
-                                    batch_id)
-            versions = self.versions(set(ORDER_DETAIL_DIMS) | set(GOODS_DIMS), "position")
+                self.dims[dim].append(dimensions.change_entries(changes, dim), batch_id)
+            entries = {dim: self.entries(dim, batch_id) for dim in set(ORDER_DETAIL_DIMS) | set(GOODS_DIMS)}
             # 2. Orders.
             orders = typed_orders(changes).persist(StorageLevel.MEMORY_AND_DISK)
-            storage.write_batch(storage.to_topic(orders.where(F.col("reason").isNull()), [c for c, _ in ORDER_COLUMNS]),
-                                self.path("orders_typed"), batch_id)
+            self.publish("orders_typed", orders.where(F.col("reason").isNull()), [c for c, _ in ORDER_COLUMNS], batch_id)
             # 3. Order detail: one computation feeds the topic and the keyed table.
             lines = typed_order_goods(changes)
-            detail = widen_order_lines(lines.where(F.col("reason").isNull()).drop("reason"),
-                                       {d: versions[d] for d in ORDER_DETAIL_DIMS}).persist(StorageLevel.MEMORY_AND_DISK)
-            storage.write_batch(storage.to_topic(detail, ORDER_DETAIL_COLUMNS), self.path("order_detail_wide"), batch_id)
-            storage.write_batch(detail.select(*ORDER_DETAIL_COLUMNS, "pos"), self.path("order_detail_store"), batch_id)
+            accepted = lines.where(F.col("reason").isNull()).drop("reason")
+            ordered = entries | {"goods": dimensions.of_keys(entries["goods"], accepted, "goodsId")}
+            detail = widen_order_lines(accepted, {d: dimensions.position_versions(ordered[d]) for d in ORDER_DETAIL_DIMS}
+                                       ).persist(StorageLevel.MEMORY_AND_DISK)
+            self.publish("order_detail_wide", detail, ORDER_DETAIL_COLUMNS, batch_id)
+            self.lines.append(detail.select(*ORDER_DETAIL_COLUMNS, "pos"), batch_id)
             # 4. Goods.
             goods = goods_changes(changes)
-            wide = widen_goods(goods.where(F.col("reason").isNull()), {d: versions[d] for d in GOODS_DIMS})
-            storage.write_batch(storage.to_topic(wide, GOODS_WIDE_COLUMNS), self.path("goods_wide"), batch_id)
+            wide = widen_goods(goods.where(F.col("reason").isNull()), {d: dimensions.position_versions(entries[d]) for d in GOODS_DIMS})
+            self.publish("goods_wide", wide, GOODS_WIDE_COLUMNS, batch_id)
             rejects = (orders.where(F.col("reason").isNotNull()).select(F.lit("orders").alias("tableName"), "msgPartition", "msgOffset", "reason")
                        .unionByName(lines.where(F.col("reason").isNotNull()).select(F.lit("order_goods").alias("tableName"), "msgPartition", "msgOffset", "reason"))
                        .unionByName(goods.where(F.col("reason").isNotNull()).select(F.lit("goods").alias("tableName"), "msgPartition", "msgOffset", "reason")))
             storage.write_batch(rejects, self.path("row_rejects"), batch_id)
-            storage.mark_committed(spark, self.out, "changes", batch_id)
             detail.unpersist()
             orders.unpersist()
+            return max((time for time in (newest, seen.get["newest"]) if time is not None), default=None)
         finally:
             decoded.unpersist()
 
     # -- text topics -----------------------------------------------------
+    def versions_for(self, events: DataFrame, dims) -> dict[str, DataFrame]:
+        """Dimensions by event time; of the products, by far the largest, only those that the events name."""
+        entries = {dim: self.entries(dim) for dim in dims}
+        entries["goods"] = dimensions.of_keys(entries["goods"], events, "goodsId")
+        return {dim: dimensions.time_versions(history) for dim, history in entries.items()}
+
     def click_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if storage.is_committed(self.spark, self.out, "clicks", batch_id):
+        if self.marks["clicks"].reaches(batch_id):
             return
         rows = widen_clicks(parse_access_log(batch), self.ranges)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        storage.write_batch(storage.to_topic(rows.where(F.col("reason").isNull()), CLICK_COLUMNS),
-                            self.path("click_log_wide"), batch_id)
+        self.publish("click_log_wide", rows.where(F.col("reason").isNull()), CLICK_COLUMNS, batch_id)
         storage.write_batch(rows.where(F.col("reason").isNotNull()).select(
             F.lit("access_log").alias("topic"), "msgPartition", "msgOffset", F.col("line").alias("payload"), "reason"),
             self.path("event_rejects/access_log"), batch_id)
-        storage.mark_committed(self.spark, self.out, "clicks", batch_id)
+        self.marks["clicks"].move(batch_id)
         rows.unpersist()
 
     def cart_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if storage.is_committed(self.spark, self.out, "carts", batch_id):
+        if self.marks["carts"].reaches(batch_id):
             return
         events = parse_cart_events(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        wide = widen_carts(events.where(F.col("reason").isNull()), self.versions(CART_DIMS, "time"), self.ranges)
-        storage.write_batch(storage.to_topic(wide, CART_COLUMNS), self.path("cart_wide"), batch_id)
+        accepted = events.where(F.col("reason").isNull())
+        with self.reading():
+            wide = widen_carts(accepted, self.versions_for(accepted, CART_DIMS), self.ranges)
+            self.publish("cart_wide", wide, CART_COLUMNS, batch_id)
         storage.write_batch(events.where(F.col("reason").isNotNull()).select(
             F.lit("cart_messages").alias("topic"), "msgPartition", "msgOffset", F.col("json").alias("payload"), "reason"),
             self.path("event_rejects/cart_messages"), batch_id)
-        storage.mark_committed(self.spark, self.out, "carts", batch_id)
+        self.marks["carts"].move(batch_id)
         events.unpersist()
 
     def review_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if storage.is_committed(self.spark, self.out, "reviews", batch_id):
+        if self.marks["reviews"].reaches(batch_id):
             return
         events = parse_comment_events(batch).persist(StorageLevel.MEMORY_AND_DISK)
         accepted = events.where(F.col("reason").isNull())
-        f = lookup_at_time(accepted, self.versions(["goods"], "time")["goods"], F.col("goodsId"), F.col("timestamp"),
-                           "g", ["goodsName", "shopId"])
-        wide = f.select(*[c for c in REVIEW_FIELDS if c not in ("goodsId", "timestamp")],
-                        normalize_epoch_time(F.col("timestamp")).alias("createTime"), "goodsId",
-                        found_or("g", "goodsName", "").alias("goodsName"),
-                        found_or("g", "shopId", 0).cast("bigint").alias("shopId"))
-        storage.write_batch(storage.to_topic(wide, COMMENT_COLUMNS), self.path("comments_wide"), batch_id)
+        with self.reading():
+            f = lookup_at_time(accepted, self.versions_for(accepted, ["goods"])["goods"], F.col("goodsId"), F.col("timestamp"),
+                               "g", ["goodsName", "shopId"])
+            wide = f.select(*[c for c in REVIEW_FIELDS if c not in ("goodsId", "timestamp")],
+                            normalize_epoch_time(F.col("timestamp")).alias("createTime"), "goodsId",
+                            found_or("g", "goodsName", "").alias("goodsName"),
+                            found_or("g", "shopId", 0).cast("bigint").alias("shopId"))
+            self.publish("comments_wide", wide, COMMENT_COLUMNS, batch_id)
         storage.write_batch(events.where(F.col("reason").isNotNull()).select(
             F.lit("review_messages").alias("topic"), "msgPartition", "msgOffset", F.col("json").alias("payload"), "reason"),
             self.path("event_rejects/review_messages"), batch_id)
-        storage.mark_committed(self.spark, self.out, "reviews", batch_id)
+        self.marks["reviews"].move(batch_id)
         events.unpersist()
 
     # -- launching ---------------------------------------------------------
-    def start(self, name: str, topic: str, handler, trigger: dict, max_files: int | None = None):
-        stream = topic_stream(self.spark, self.base, topic, max_files)
-        writer = (stream.writeStream.queryName(f"{name}-{id(self)}").foreachBatch(handler)
+    def start(self, name: str, topic: str, handler, trigger: dict):
+        messages = as_messages(self.sources.stream(self.spark, topic, self.start_at), TOPIC_PAYLOAD[topic])
+        writer = (messages.writeStream.queryName(f"{name}-{id(self)}").foreachBatch(handler)
                   .option("checkpointLocation", f"{self.checkpoint}/{name}"))
         return writer.trigger(**trigger).start()
 
-    def run_changes(self, trigger: dict | None = None, max_files: int | None = None) -> None:
-        """Run only the change-topic query (dimension sync, orders, order detail, goods)."""
-        trigger = trigger or {"availableNow": True}
+    def run_changes(self) -> None:
+        """Work through the landed changes only (dimension sync, orders, order detail, goods)."""
         self.bootstrap()
-        query = self.start("changes", "change_messages", self.change_batch, trigger, max_files)
-        if "availableNow" in trigger:
-            query.awaitTermination()
+        self.start("changes", "change_messages", self.change_batch, {"availableNow": True}).awaitTermination()
 
-    def start_events(self, trigger: dict, max_files: int | None = None) -> list:
-        return [self.start("clicks", "access_log", self.click_batch, trigger, max_files),
-                self.start("carts", "cart_messages", self.cart_batch, trigger, max_files),
-                self.start("reviews", "review_messages", self.review_batch, trigger, max_files)]
+    def start_events(self, trigger: dict) -> list:
+        return [self.start("clicks", "access_log", self.click_batch, trigger),
+                self.start("carts", "cart_messages", self.cart_batch, trigger),
+                self.start("reviews", "review_messages", self.review_batch, trigger)]
 
-    def run(self, max_files: int | None = None) -> None:
+    def run(self) -> None:
         """Work through everything landed so far, then return.
 
         The change topic is drained first, so event jobs see every committed dimension change.
         """
-        self.run_changes(max_files=max_files)
-        for query in self.start_events({"availableNow": True}, max_files):
+        self.run_changes()
+        for query in self.start_events({"availableNow": True}):
             query.awaitTermination()
 
     def start_live(self, interval: str = "5 seconds") -> list:
@@ -198,7 +254,12 @@ class Warehouse:
 
     # -- results -----------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).drop("batch_id")
+        """The messages of one wide topic, of committed batches only where the sink keeps batches apart."""
+        topic, query = WIDE_TOPICS[name]
+        rows = self.sink.read(self.spark, topic)
+        if "batch_id" in rows.columns:
+            rows = rows.where(F.col("batch_id") <= self.marks[query].read()[0])
+        return rows.select("value")
 
     def dimension_sync(self) -> DataFrame:
         out = None
@@ -209,15 +270,18 @@ class Warehouse:
         return out
 
     def order_detail_store(self) -> DataFrame:
-        log = storage.read_log(self.spark, self.path("order_detail_store"))
-        return storage.latest_by_key(log, "ogId").drop("pos")
-
-    def compact(self) -> None:
-        """Rewrite the order-detail log as one row per order line.
-
-        Run it between batches. Readers see the same rows before, during and after.
-        """
-        storage.compact_log(self.spark, self.path("order_detail_store"), lambda log: storage.latest_by_key(log, "ogId"))
+        return latest_lines(self.lines.read(self.marks["changes"].read()[0])).drop("pos")
+
+    def stored_tables(self) -> DataFrame:
+        """Per stored table, the rows that a reader finds and the rows that its files hold."""
+        upto = self.marks["changes"].read()[0]
+        tables = {dim: (dimensions.current(self.entries(dim)), log.read(upto)) for dim, log in self.dims.items()}
+        tables["order_detail"] = self.order_detail_store(), self.lines.read(upto)
+        counts = [rows.groupBy().agg(F.lit(name).alias("tableName"), F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("rows"))
+                  for name, pair in tables.items() for kind, rows in zip(("read", "stored"), pair)]
+        return reduce(DataFrame.unionByName, counts).groupBy("tableName").agg(
+            F.max(F.when(F.col("kind") == "read", F.col("rows"))).alias("readRows"),
+            F.max(F.when(F.col("kind") == "stored", F.col("rows"))).alias("storedRows"))
 
     def output(self, name: str) -> DataFrame:
         if name == "dimension_sync":
@@ -280,9 +344,10 @@ class LiveWarehouse:
 
 
 def launch_warehouse(spark: SparkSession, base: str, out: str, checkpoint: str,
-                     interval: str = "5 seconds") -> LiveWarehouse:
-    """Start every warehouse job as a live stream over the landed topics."""
-    return LiveWarehouse(Warehouse(spark, base, out, checkpoint), interval)
+                     interval: str = "5 seconds", sources: Connector | None = None,
+                     sink: Connector | None = None, start: str = "latest", upkeep_every: int = 100) -> LiveWarehouse:
+    """Start every warehouse job as a live stream, from the connector ``sources`` to the connector ``sink``."""
+    return LiveWarehouse(Warehouse(spark, base, out, checkpoint, sources, sink, start, upkeep_every), interval)
 
 
 def warehouse_run(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -294,6 +359,18 @@ def warehouse_run(spark: SparkSession, base: str, out: str | None = None, checkp
     return house.row_counts()
 
 
+def publish_wide_topics(spark: SparkSession, base: str, sources: Connector | None = None, sink: Connector | None = None,
+                        start: str = "earliest") -> DataFrame:
+    """Run every job from the connector ``sources`` to the connector ``sink``; returns what the wide topics then hold.
+
+    One row per message: its ``topic`` and ``value``, a JSON object without the row's null fields.
+    """
+    house = Warehouse(spark, base, scratch_dir(spark, "publish-out"), scratch_dir(spark, "publish-ckpt"), sources, sink, start)
+    run_with_retry(house.run)
+    parts = [house.table(name).select(F.lit(topic).alias("topic"), "value") for name, (topic, _) in WIDE_TOPICS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def order_detail_fanout(spark: SparkSession, base: str, out: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
     """Per ogId: rows published to the order-detail topic and whether the keyed table holds it.
