@@ -52,6 +52,14 @@ def test_prepare_keeps_the_greedy_set_and_reports_the_rest(spark):
     assert overlaps + len(want) == len(ranges)
 
 
+def test_chains_of_overlapping_ranges(spark):
+    rng = random.Random(3)
+    crowded = [(b := rng.randint(0, 3_000_000), b + rng.choice([0, 9, 9_000, 200_000]), f"c{i % 3}", rng.choice([None, "a"])) for i in range(3000)]
+    for ranges in (crowded, [(0, 4_000_000_000, "all", None), *random_ranges(2, 300)], [(5, 9, "c", None)], []):
+        got = iprange.prepare_ranges(raw_frame(spark, ranges)).collect()
+        assert sorted((r.beginIp, r.endIp, r.country) for r in got) == [r[:3] for r in brute_keep(ranges)]
+
+
 def test_area_cleaning(spark):
     raw = raw_frame(spark, [(1, 2, "x", None), (3, 4, "x", " CZ88.NET "), (5, 6, "x", "CZ88.NETX"), (7, 8, "x", "铁通")])
     areas = [r.area for r in iprange.prepare_ranges(raw).orderBy("beginIp").collect()]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.ip import ip_to_number, number_to_ip
+from ..session import checkpointed
 
 UNKNOWN_COUNTRY = "未知国家"  # unknown country
 UNKNOWN_AREA = "未知地区"  # unknown area
@@ -57,29 +58,46 @@ def _prior_max(ranges: DataFrame, member: str, value: str, out: str) -> DataFram
             .drop("_b", "_within", "_carry"))
 
 
+def _next_begin(heads: DataFrame) -> DataFrame:
+    """``beginIp, _next`` for every range that another one begins after: the smallest begin above its end.
+
+    As in ``_prior_max``, a window per /16 bucket and one row per bucket do it.
+    """
+    points = (heads.select(F.col("beginIp").alias("_at"), F.lit(True).alias("_is_begin"), "beginIp")
+              .unionByName(heads.select(F.col("endIp").alias("_at"), F.lit(False).alias("_is_begin"), "beginIp"))
+              .withColumn("_b", F.shiftright("_at", BUCKET_BITS)))
+    begin = F.when(F.col("_is_begin"), F.col("_at"))
+    above = Window.partitionBy("_b").orderBy(F.col("_at").desc(), "_is_begin").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = points.groupBy("_b").agg(F.min(begin).alias("_least")).select("_b", F.min("_least").over(later).alias("_carry"))
+    return (points.withColumn("_within", F.min(begin).over(above)).where(~F.col("_is_begin"))
+            .join(F.broadcast(carry), "_b").select("beginIp", F.coalesce("_within", "_carry").alias("_next"))
+            .where(F.col("_next").isNotNull()))
+
+
 def keep_non_overlapping(ranges: DataFrame) -> DataFrame:
     """Flag ``kept``: in (begin, end) order a range is kept when its begin is
     greater than the end of every range kept before it.
 
-    The rule is sequential, but only among ranges that overlap: a range that
-    begins after all earlier ends opens a new group. Running maxima find the
-    groups, and one pass over each group's sorted ranges applies the rule.
+    Of the ranges with one begin only the first can be kept, and the next one
+    kept is the first to begin after its end. That links the ranges into
+    chains. A range that begins after all earlier ends is kept in any case, and
+    so is the chain from there to the next such range. The chains are followed
+    in steps that double each time, so the rounds grow with the logarithm of
+    the most ranges kept in one group of overlapping ranges.
     """
+    ordered = Window.partitionBy("beginIp").orderBy(*[F.col(c).asc_nulls_first() for c in _ORDER[1:]])
     reached = _prior_max(ranges.withColumn("_all", F.lit(True)), "_all", "endIp", "_reach").drop("_all")
-    opens = F.col("_reach").isNull() | (F.col("beginIp") > F.col("_reach"))
-    grouped = _prior_max(reached.withColumn("_opens", opens), "_opens", "beginIp", "_group")
-    group = F.when(F.col("_opens"), F.col("beginIp")).otherwise(F.col("_group"))
-    rows = grouped.groupBy(group.alias("_group")).agg(F.sort_array(F.collect_list(F.struct(*ranges.columns))).alias("r"))
-
-    def step(state: Column, row: Column) -> Column:
-        fits = row["beginIp"] > state["end"]
-        return F.struct(F.when(fits, row["endIp"]).otherwise(state["end"]).alias("end"),
-                        F.concat(state["kept"], F.array(fits)).alias("kept"))
-
-    start = F.struct(F.lit(-1).cast("bigint").alias("end"), F.array().cast("array<boolean>").alias("kept"))
-    kept = F.aggregate("r", start, step, lambda state: state["kept"])
-    return (rows.select(F.explode(F.arrays_zip("r", kept.alias("kept"))).alias("x"))
-            .select("x.r.*", "x.kept").checkpoint(eager=True))
+    reached = checkpointed(reached.withColumn("_head", F.row_number().over(ordered) == 1))
+    heads = reached.where("_head")
+    kept = heads.where("_reach is null or beginIp > _reach").select("beginIp")
+    links = checkpointed(_next_begin(heads).join(kept.select(F.col("beginIp").alias("_next")), "_next", "left_anti"))
+    while not (more := checkpointed(links.join(kept, "beginIp", "left_semi").select(F.col("_next").alias("beginIp")))).isEmpty():
+        kept = checkpointed(kept.unionByName(more))
+        onward = links.select(F.col("beginIp").alias("_next"), F.col("_next").alias("_after"))
+        links = checkpointed(links.join(onward, "_next").select("beginIp", F.col("_after").alias("_next")))
+    flagged = reached.join(kept.withColumn("_kept", F.lit(True)), "beginIp", "left")
+    return checkpointed(flagged.select(*ranges.columns, (F.col("_head") & F.col("_kept").isNotNull()).alias("kept")))
 
 
 def clean_area(area: Column) -> Column:
