@@ -29,7 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat small sources, at most twice, and lay all documents out as one random permutation."""
-    return mixing.mixed(docs, target_entropy=0.95, max_repeats=2.0)
+    return mixing.mixed(docs, max_repeats=2.0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

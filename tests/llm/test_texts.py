@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from datetime import datetime
+from math import log
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,17 @@ def test_good_text_is_kept(spark):
     assert [tuple(r) for r in quality.passing(rows).collect()] == [(1, good, 5)]
 
 
+def test_clean_text_in_any_language_is_kept(spark):
+    # Clean sentences, and one of made-up words without any function word.
+    texts = [("ru", "Старый дом у реки построили весной, и рядом с ним есть небольшой сад, где растут яблони, груши и вишни, а летом цветут розы."),
+             ("pl", "Stary dom nad rzeką zbudowano wiosną, a obok niego jest mały ogród, gdzie rosną jabłonie, grusze i wiśnie, latem zaś kwitną tam róże."),
+             ("en", " ".join(f"worda{chr(97 + i)}" for i in range(24)))]
+    rows = spark.createDataFrame([(i, lang, text) for i, (lang, text) in enumerate(texts)], "doc_id long, lang string, text string")
+    assert [(r.doc_id, r.kept, r.failed_rules) for r in quality.quality_report(rows).orderBy("doc_id").collect()] == [
+        (0, True, []), (1, True, []), (2, False, ["few_stop_words"])]
+    assert quality.passing(rows).count() == 2 and quality.quality_report(rows.limit(0)).count() == 0
+
+
 def test_licenses(spark):
     texts = ["Released under the MIT License.", "x\nThis work is licensed under the GNU General Public License, version 3.",
              "CC BY-NC cc by nc; under\nthe mit license", None, "the public work is under this", "Apache License, Version 20"]
@@ -100,6 +112,31 @@ def test_url_lists_as_of(spark):
     assert got[0].matched == "a.bad.example/x"
 
 
+def test_every_capture_equals_a_plain_lookup(spark):
+    day = lambda d: datetime(2025, 1, d)
+    deep = lambda n: ".".join(["a"] * n) + ".bad.example"
+    events = [("spam", "bad.example", 3, "add"), ("spam", "bad.example", 6, "remove"), ("spam", "a.bad.example", 5, "add"),
+              ("six", "[2001:DB8::1]", 2, "add"), ("six", "[2001:db8::2]/x", 2, "add"), ("six", "[::ffff:192.0.2.1]", 4, "add")]
+    hosts = ["bad.example", deep(1), deep(20), deep(130), deep(3000), "abad.example", "example", "[2001:db8::1]", "[2001:db8::2]", "[2001:db8::3]",
+             "[::ffff:192.0.2.1]", "0.2.1]", "192.0.2.1"]
+    captures = [(i, f"http://{host}{port}/x", day(d)) for i, (host, port, d) in enumerate(
+        (host, port, d) for host in hosts for port in ("", ":8080") for d in range(1, 9))]
+
+    def listed(url, when):
+        host = re.match(r"http://(\[.*?\]|[^:/]*)", url)[1]
+        state = {}
+        for name, entry, d, action in events:  # in the order of their days for each entry
+            if day(d) <= when:
+                state[name, entry.lower()] = action
+        names = {host, host + "/x"} | ({host[i + 1:] for i, c in enumerate(host) if c == "."} if host[0] != "[" else set())
+        return sorted({name for (name, entry), action in state.items() if action == "add" and entry in names})
+
+    got = url_lists.judge_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame([(n, e, day(d), a) for n, e, d, a in events], "list string, entry string, listed_at timestamp, action string"))
+    assert {r.page_id: r.lists for r in got.collect()} == {i: listed(url, when) for i, url, when in captures}
+
+
 def test_mixing(spark):
     rows = [(i, "word " * 8, "big") for i in range(400)] + [(1000 + i, "word " * 8, "small") for i in range(40)] + \
            [(2000 + i, None, None) for i in range(80)]
@@ -111,6 +148,14 @@ def test_mixing(spark):
     assert tokens["big"][1] == tokens["big"][0]
     assert tokens[None][1] >= 2.9 * tokens[None][0]
     assert tokens["small"][0] < tokens["small"][1] < 3 * tokens["small"][0]
+    # The largest source has ten times the tokens of "small" and forty times those of the one without a name.
+    totals = plan.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
+    sizes = [r.tokens for r in totals.collect()]
+    exponent = mixing.find_exponent(totals, max_repeats=3.0)
+    assert abs(exponent - (1 - log(3) / log(max(sizes) / min(sizes)))) < 1e-6
+    weights = {r.source: r.weight for r in plan.select("source", "weight").distinct().collect()}
+    for r in totals.collect():
+        assert abs(weights[r.source] - r.tokens ** exponent / sum(n ** exponent for n in sizes)) < 1e-6
     assert mixing.mixed(docs, max_repeats=3.0).columns == docs.columns
     assert mixing.mixing_plan(docs.limit(0), max_repeats=3.0).count() == 0
 

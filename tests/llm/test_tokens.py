@@ -49,6 +49,24 @@ def test_store_round_trip(spark, docs, ids, tmp_path):
         start += row.n_tokens
 
 
+def test_single_documents_of_a_store(spark, docs, ids, tmp_path):
+    path = str(tmp_path / "store")
+    token_store.write_store(docs, path, default_tokenizer())
+    assert token_store.stored_frames(spark, path, [5]).count() == 1
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in token_store.read_documents(spark, path, [0, 5, len(ids) - 1, 999]).collect()}
+    assert got == {i: [*ids[i], 2] for i in (0, 5, len(ids) - 1)}
+
+
+def test_special_strings_in_texts():
+    texts = pa.array(["a<|endoftext|>b", "no sign here, just words"])  # made up for the test
+    library = Tokenizer.from_file(default_tokenizer())
+    for plain in (False, True):
+        library.encode_special_tokens = plain
+        want = [library.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+        assert [found.tolist() for found in Encoder(default_tokenizer(), plain).encode_all(texts)] == want
+        assert len(want[0]) == (9 if plain else 3)
+
+
 def test_packing(docs, ids):
     pieces = packing.pack(docs, default_tokenizer(), length=256).orderBy("doc_id", "start").collect()
     at = {i: 0 for i in range(len(ids))}

@@ -139,6 +139,6 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", source_column: str = "sour
 def documents_source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Mixing plan of the whole ``documents`` table.
 
-    Aims at 95 % of the entropy of equal shares and repeats no source more than twice.
+    Shares are as even as they can be when no source is repeated more than twice.
     """
-    return mixing_plan(read_corpus(spark, base), target_entropy=0.95, max_repeats=2.0)
+    return mixing_plan(read_corpus(spark, base), max_repeats=2.0)

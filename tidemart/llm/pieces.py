@@ -28,11 +28,12 @@ from .corpus import read_corpus, whole_text
 # The vocabulary file of the production jobs, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside pieces
-MEMORY = 500_000  # words after which a worker process starts its memory anew
+MEMORY = 300_000  # words after which a worker process starts its memory anew
 # Ways to cut a text into words, finest first: at each change between Latin letters and other characters and before
 # white space, or only there.
 LATIN = "A-Za-zÀ-ɏ"
 WORDS = f" *[{LATIN}]+| *[^{LATIN} ]+| +", " *[^ ]+| +"
+TEXT_AT_ONCE = 2 << 20  # bytes; their words take about forty times as much
 LONG_WORD = 60  # characters; longer words are encoded each time they occur
 NEVER = 1 << 30  # rank of a pair that the vocabulary lacks
 
@@ -159,7 +160,7 @@ def encode_pieces(docs: DataFrame, model: str, end_id: bool = True, id_column: s
         encoder = piece_encoder(model)
         end = np.array([encoder.library.eos_id()] if end_id else [], "<i4").tobytes()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_AT_ONCE):
                 found = [ids + end for ids in encoder.encode_all(part.column("text").to_pylist())]
                 stops = np.cumsum([0, *map(len, found)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))

@@ -16,7 +16,8 @@ from .corpus import SPACE_RUN, SPACES, read_corpus, whole_text
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words; a window found twice marks its words as repeated
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages; texts in others are not judged by them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = """
 the of and to in is that it as for with was on be by at are this from or an
 der die das und ist in zu den von mit nicht ein eine des auf für im dem sich
@@ -82,14 +83,20 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     return _let(words, lambda w: F.when(F.size(w) <= window, F.lit(0).cast("long")).otherwise(within(w)))
 
 
-def text_measures(text: Column, stop_words: tuple[str, ...] = tuple(STOP_WORDS)) -> Column:
-    """One struct of counts for a text without nulls."""
+def has_stop_words(docs: DataFrame, language_column: str = "lang") -> Column:
+    """Whether a row's language has a stop-word list; an unknown language has none."""
+    known = language_column in docs.columns
+    return F.coalesce(F.col(language_column).isin(*STOP_WORD_LANGUAGES), F.lit(False)) if known else F.lit(False)
+
+
+def text_measures(text: Column, listed: Column, stop_words: tuple[str, ...] = tuple(STOP_WORDS)) -> Column:
+    """One struct of counts for a text without nulls. Stop words count where ``listed``; elsewhere they are null."""
     words = F.array_remove(F.split(text, SPACE_RUN), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
     known = sorted({*stop_words, *(w.capitalize() for w in stop_words)})
     by_words = _let(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
-        F.size(F.filter(w, lambda x: x.isin(known))).cast("long").alias("n_stop_words"),
+        F.when(listed, F.size(F.filter(w, lambda x: x.isin(known))).cast("long")).alias("n_stop_words"),
         repeated_words(w).alias("n_repeat_words")))
     by_lines = _let(lines, lambda x: F.struct(
         F.size(x).cast("long").alias("n_lines"),
@@ -116,10 +123,11 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     ``base_failed`` marks texts of under 20 words or with over 30 % of their
     words repeated; ``kept`` also asks for every rule. Null and empty texts
-    have no words and fail. Rows are judged one by one, so ids may be null or
-    repeat.
+    have no words and fail. Stop words are asked for only where column
+    ``lang`` names a language with a list. Rows are judged one by one, so ids
+    may be null or repeat, and an empty table gives an empty report.
     """
-    report = (docs.select(F.col(id_column).alias("doc_id"), text_measures(whole_text(text_column)).alias("m"))
+    report = (docs.select(F.col(id_column).alias("doc_id"), text_measures(whole_text(text_column), has_stop_words(docs)).alias("m"))
               .select("doc_id", "m.words.*", "m.lines.*", "m.word_chars", "m.n_symbols"))
     base = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
     failed = compile_rules(rules)
@@ -131,7 +139,7 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def passing(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns, in one pass over the table."""
     # A generated row keeps the optimizer from working out the measures again for each rule.
-    once = docs.select(F.struct(*docs.columns).alias("row"), F.inline(F.array(text_measures(whole_text(text_column)))))
+    once = docs.select(F.struct(*docs.columns).alias("row"), F.inline(F.array(text_measures(whole_text(text_column), has_stop_words(docs)))))
     measured = once.select("row", "words.*", "lines.*", "word_chars", "n_symbols")
     good = F.expr("n_words >= 20 and 100 * n_repeat_words <= 30 * n_words") & (F.size(compile_rules(rules)) == 0)
     return measured.where(good).select("row.*")

@@ -81,6 +81,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_OF
     ``end_id`` is appended to each document. Null texts count as empty. Null
     ids come first; rows that repeat an id are stored one behind another.
     Tasks write through Spark, so a lost executor's rows are written again.
+    An empty table makes a store without documents.
     """
     dictionary = train_dictionary(docs, tokenizer, end_id, text_column)
     name = sha256(dictionary).hexdigest()
@@ -149,6 +150,32 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
+def stored_frames(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The frames of single documents, cut out by the offset index: ``doc_id, dictionary, width, frame``."""
+    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
+    placed = blocks.where(F.exists("doc_ids", lambda i: i.isin(*doc_ids))).select(
+        "dictionary", "width", "offsets", "payload", F.posexplode("doc_ids").alias("at", "doc_id")).where(F.col("doc_id").isin(*doc_ids))
+    start = F.get("offsets", "at")
+    end = F.coalesce(F.get("offsets", F.col("at") + 1), F.octet_length("payload"))
+    return placed.select("doc_id", "dictionary", "width",
+                         F.substring("payload", (start + 1).cast("int"), (end - start).cast("int")).alias("frame"))
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id, ids`` of single documents; no other frame is decompressed. Unknown ids give no row."""
+    dictionaries = {row["name"]: bytes(row["content"]) for row in spark.read.parquet(f"{path}/dictionary").collect()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                grow = zstandard.ZstdDecompressor(**_shared(dictionaries[row["dictionary"]])).decompress
+                ids = np.frombuffer(grow(row["frame"]), f"<u{row['width']}").astype("<u4").tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([row["doc_id"]], pa.int64()), pa.array([ids], pa.binary())],
+                                                 names=["doc_id", "ids"])
+
+    return stored_frames(spark, path, doc_ids).mapInArrow(run, "doc_id long, ids binary")
+
+
 def documents_token_store(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """Store the whole ``documents`` table and list its documents as read back, with a checksum of their ids."""
     path = scratch_dir(spark, "token-store")

@@ -84,13 +84,15 @@ class _Words(dict):
 class Encoder:
     """Encodes whole texts with the tokenizer file at ``path``.
 
-    Strings of special tokens inside a text count as ordinary text.
+    As the library does by itself, a special token's string inside a text
+    gives that token; with ``plain_signs`` it is ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_signs: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_signs
+        self.signs = [] if plain_signs else [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words = _Words(self.tokenizer, self.dtype.itemsize)
 
@@ -112,6 +114,8 @@ class Encoder:
         if len(self.words) > MEMORY:
             self.words.forget()
         uneven = pc.match_substring_regex(texts, _UNEVEN)
+        for sign in self.signs:
+            uneven = pc.or_(uneven, pc.match_substring(texts, sign))
         cut = pc.replace_substring(texts.filter(pc.invert(uneven)), " ", "\0 ")
         pieces = pc.split_pattern(pc.replace_substring(cut, "\n", "\0\n\0"), "\0")
         words = pieces.flatten().dictionary_encode()

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-MAX_LABELS = 127  # the most labels a host name can have
+MAX_LABELS = 127  # the most labels a domain can have
 
 
 def host_of(url: Column) -> Column:
-    """Lower-case host of a URL without user, port and final dot; null where there is none."""
-    host = F.regexp_extract(F.trim(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    """Lower-case host of a URL without user, port and final dot; null where there is none.
+
+    An IPv6 address keeps its brackets.
+    """
+    host = F.regexp_extract(F.trim(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)", 1)
     return F.nullif(F.lower(F.regexp_replace(host, r"\.$", "")), F.lit(""))
 
 
@@ -47,11 +50,17 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def lookup_keys(url: Column) -> Column:
-    """What may be listed for a URL: its page, its host and every parent domain with a dot."""
-    labels = F.split(host_of(url), r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.least(F.size(labels), F.lit(MAX_LABELS)) - 1)),
+    """What may be listed for a URL: its page, its host and every parent domain with a dot.
+
+    A host of any length has all parents that can be domains, which end where it ends.
+    """
+    host = host_of(url)
+    labels = F.split(host, r"\.")
+    last = F.size(labels) - 1  # the last label alone is not listed
+    parents = F.transform(F.filter(F.sequence(F.greatest(F.lit(1), last + 2 - MAX_LABELS), F.greatest(F.lit(1), last)), lambda i: i <= last),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    return F.when(host_of(url).isNotNull(), F.array_distinct(F.array_append(parents, page_of(url))))
+    above = F.when(host.startswith("["), F.array().cast("array<string>")).otherwise(parents)
+    return F.when(host.isNotNull(), F.array_distinct(F.concat(F.array(host, page_of(url)), above)))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -60,7 +69,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "pa
 
     ``lists`` are the lists that held an entry for the URL at fetch time and
     ``matched`` the longest such entry. A capture without a readable host or
-    without a time matches nothing. Repeated captures repeat in the result.
+    without a time matches nothing. Repeated captures repeat in the result,
+    and an empty table gives an empty one.
 
     Entries are joined to each URL and time once, however many captures share
     them. Where a host holds much of the table, adaptive execution splits its
