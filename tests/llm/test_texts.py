@@ -1,5 +1,6 @@
 """Measures, licences, URL lists, mixing and chat formatting on small made-up rows."""
 
+import random
 import re
 from collections import Counter
 from datetime import datetime
@@ -85,6 +86,44 @@ def test_other_licenses_with_the_same_wording(spark):
     assert {text: r.labels for text, r in zip(texts, rows.orderBy("doc_id").collect())} == texts
 
 
+def test_full_texts_and_prose(spark):
+    head = "Copyright (c) 2024 A. Writer\n\n"
+    texts = {
+        head + "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+        "files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to "
+        "do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or "
+        "substantial portions of the Software.": "mit",
+        head + "This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as "
+        "published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.": "gpl-3",
+        "# SPDX-License-Identifier: MIT\nimport os": "mit", "// SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: GPL-2.0-only": "",
+        # Ordinary prose, made up for the test, with most words of the BSD notice spread over a paragraph.
+        "The editor stores drafts in source and binary forms. You can use it with or without a network. Changes are permitted at any time, "
+        "and every modification is kept.": "",
+    }
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.labels for r in rows.orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_license_join_equals_a_search_of_all_blocks(spark):
+    templates = {"a": "one two three four five six seven", "b:long": " ".join(f"t{i}" for i in range(30)), "c": "two four six eight"}
+    rng = random.Random(4)
+    vocabulary = sorted({w for t in templates.values() for w in t.split()}) + [f"x{i}" for i in range(25)]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.choice([0, 5, 30, 250]))) for _ in range(60)]
+    texts += [" ".join(["x1"] * n + list(map(str, t.split()))) for t in templates.values() for n in (0, 17, 39, 90)]
+
+    def labels(text):
+        words = text.split()
+        return ",".join(sorted({key.partition(":")[0] for key, t in templates.items() for step in [20 if len(t.split()) <= 20 else 100]
+                                for i in range(0, len(words), step)
+                                if len(set(t.split()) & set(words[i:i + 2 * step])) >= 0.8 * len(set(t.split())) - 1e-9}))
+
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), phrases={"z": "zz"},
+                                     templates=templates, names={})
+    assert [r.labels for r in got.orderBy("doc_id").collect()] == list(map(labels, texts))
+
+
 def test_license_join_order(spark):
     words = spark.createDataFrame([("the",), ("the",), ("mit",)], "word string")
     order = license_scan.rarest_first(words, ["mit", "the", "under"])
