@@ -109,6 +109,24 @@ def test_readers_keep_their_files(spark, tmp_path):
     assert storage.names(spark, log.path) == ["batch_id=3"]
 
 
+def test_new_rows_move_to_the_stored_ones(spark, tmp_path):
+    table = storage.KeyedTable(spark, str(tmp_path / "it's a table"), "k")
+    rows = lambda *data: spark.createDataFrame(data, "k int, pos struct<at: int>, v string")
+    found = lambda of: sorted((r.k, r.pos.at, r.v) for r in of.latest().collect())
+    table.append(rows((1, (5,), "five"), (2, (1,), None), (3, (1,), "old"), (1, (4,), "four")), 0)
+    assert found(table) == [(1, 5, "five"), (2, 1, None), (3, 1, "old")]
+    table.merge()
+    table.append(rows((1, (4,), "late"), (3, (2,), None), (4, (0,), "new"), (3, (2,), None)), 1)
+    want = [(1, 5, "five"), (2, 1, None), (3, 2, None), (4, 0, "new")]
+    later = storage.KeyedTable(spark, table.path, "k")
+    assert found(table) == found(later) == want
+    plan = table.latest()._jdf.queryExecution().executedPlan().toString()
+    stored = plan[:plan.index("Bucketed: true")].splitlines()[-8:]
+    assert "SortMergeJoin" in plan and not any("Exchange" in line for line in stored[[i for i, line in enumerate(stored) if "Join" in line][-1]:])
+    table.merge()
+    assert found(table) == want and table.latest().count() == table.read().count()
+
+
 def test_compacted_order_details_equal_the_store(spark, data_dir):
     compacted = order_detail_store_compaction(spark, data_dir)
     store = order_detail_store(spark, data_dir)

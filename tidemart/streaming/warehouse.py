@@ -43,7 +43,7 @@ from ..session import checkpointed, scratch_dir
 from ..sources.connectors import Connector, as_messages, landed_topics
 from ..sources.tables import TOPIC_PAYLOAD, read_table, require_table
 from . import storage
-from .compaction import latest_lines, needed_entries, oldest_lookup
+from .compaction import needed_entries, oldest_lookup
 
 DIMS = tuple(DIMENSIONS)
 # The wide streams: the topic of each, and the query that writes it.
@@ -70,7 +70,7 @@ class Warehouse:
         self.sink = sink or Connector("parquet", {"path": f"{self.out}/{{topic}}/batch_id={{batch}}"})
         self.marks = {name: storage.Mark(spark, f"{self.out}/_commits/{name}") for name in ("changes", "clicks", "carts", "reviews")}
         self.dims = {dim: storage.KeyedLog(spark, f"{self.out}/dim_entries/{dim}") for dim in DIMS}
-        self.lines = storage.KeyedLog(spark, f"{self.out}/order_detail_store")
+        self.lines = storage.KeyedTable(spark, f"{self.out}/order_detail_store", "ogId")
         # Fail at start when the range table is missing; prepare it once per launch.
         self.ranges = checkpointed(iprange.prepare_ranges(require_table(spark, base, "ip_ranges")))
 
@@ -116,7 +116,7 @@ class Warehouse:
         for log in self.dims.values():
             log.compact(lambda history: needed_entries(history, keep_from), upto=batch)
         if batch >= 0:
-            self.lines.compact(latest_lines, upto=batch)
+            self.lines.merge(upto=batch)
 
     # -- change topic ----------------------------------------------------
     def change_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -270,7 +270,7 @@ class Warehouse:
         return out
 
     def order_detail_store(self) -> DataFrame:
-        return latest_lines(self.lines.read(self.marks["changes"].read()[0])).drop("pos")
+        return self.lines.latest(self.marks["changes"].read()[0]).drop("pos")
 
     def stored_tables(self) -> DataFrame:
         """Per stored table, the rows that a reader finds and the rows that its files hold."""
