@@ -8,7 +8,7 @@ collapsed on the raw topic first, before any enrichment work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..functions.ip import ip_to_number
 from ..functions.location import split_location
@@ -20,6 +20,7 @@ from ..schemas import CLICK_COLUMNS
 from ..sources.tables import read_table, require_table
 
 GOODS_PAGE = r"^/goods/([0-9]+)\.html\z"
+SEARCH_PAGE = r"^/search\?(?:[^&#]*&)*?q=([^&#]*)"
 
 
 def landed_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -208,3 +209,40 @@ def conversion_by_source(clicks: DataFrame, goal_path: str = "/order/confirm") -
 
 def visit_conversion_by_source(spark: SparkSession, base: str, goal_path: str = "/order/confirm") -> DataFrame:
     return conversion_by_source(accepted_clicks(spark, base, dedupe=True), goal_path)
+
+
+def search_term(url: Column) -> Column:
+    """The term of a ``/search`` URL in lower case: its first parameter q, decoded; null for other URLs and empty terms.
+
+    Escapes that are no UTF-8 text are left as written.
+    """
+    raw = F.translate(F.regexp_extract(url, SEARCH_PAGE, 1), "+", " ")
+    decoded = F.try_url_decode(raw)
+    broken = decoded.contains("\ufffd") & ~F.upper(raw).contains("%EF%BF%BD") & ~raw.contains("\ufffd")
+    return F.when(url.rlike(SEARCH_PAGE), F.nullif(F.lower(F.btrim(F.when(~broken, decoded).otherwise(raw))), F.lit("")))
+
+
+def searches_by_outcome(clicks: DataFrame) -> DataFrame:
+    """``term, searches, viewed, carted``: how many searches led to a product page or to the cart.
+
+    A search lasts from its first click to the next other term or the end of
+    the session, so turning pages starts no new one. Only clicks that matter
+    are put in order; a crawler's session is mostly other pages.
+    """
+    path = F.regexp_extract("requestUrl", r"^([^?#]*)", 1)
+    visits = with_sessions(clicks.select("ip", F.col("eventTime").alias("t"), "msgOffset", "msgPartition", "requestUrl")).select(
+        "ip", "_session", "t", "msgOffset", "msgPartition", search_term(F.col("requestUrl")).alias("term"),
+        path.rlike(GOODS_PAGE).alias("viewed"), (path == "/cart/add").alias("carted"))
+    order = Window.partitionBy("ip", "_session").orderBy("t", "msgOffset", "msgPartition")
+    before = F.last("term", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    steps = visits.where("term is not null or viewed or carted").withColumn(
+        "_new", F.col("term").isNotNull() & ~F.col("term").eqNullSafe(before))
+    searches = (steps.withColumn("_search", F.count_if("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .where("_search > 0").groupBy("ip", "_session", "_search")
+                .agg(F.max("term").alias("term"), F.max("viewed").alias("viewed"), F.max("carted").alias("carted")))
+    return searches.groupBy("term").agg(F.count("*").alias("searches"), F.count_if("viewed").alias("viewed"),
+                                        F.count_if("carted").alias("carted"))
+
+
+def search_term_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return searches_by_outcome(accepted_clicks(spark, base, dedupe=True))

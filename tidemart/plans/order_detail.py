@@ -12,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators.lookups import attr, found, found_or, lookup_at_position, next_key
-from ..schemas import ORDER_DETAIL_COLUMNS
+from ..schemas import ORDER_DETAIL_COLUMNS, ORDER_GOODS_COLUMNS
 from .inputs import envelopes, position_versions
 from .orders import current_orders, typed_order_goods, create_date
 
 ORDER_DETAIL_DIMS = ("goods", "shops", "org", "goods_cats")
+LOOKUPS = ("g", "s", "c", "r", "t3", "t2", "t1")  # product, shop, city, region, and categories from the leaf up
 
 
 def widen_order_lines(lines: DataFrame, versions: dict[str, DataFrame]) -> DataFrame:
-    """Add the 15 looked-up columns to typed order lines carrying ``pos``."""
+    """Add the 15 looked-up columns to typed order lines carrying ``pos``, and ``found``: which lookups had a row."""
     pos = F.col("pos")
     f = lookup_at_position(lines, versions["goods"], F.col("goodsId").cast("string"), pos, "g",
                            ["goodsName", "shopId", "goodsCatId"])
@@ -46,6 +47,7 @@ def widen_order_lines(lines: DataFrame, versions: dict[str, DataFrame]) -> DataF
         found_or("s", "shopName", "").alias("shopName"), found_or("s", "shopCompany", "").alias("shopCompany"),
         found_or("c", "orgId", 0).alias("cityId"), found_or("c", "orgName", "").alias("cityName"),
         found_or("r", "orgId", 0).alias("regionId"), found_or("r", "orgName", "").alias("regionName"),
+        F.array(*map(found, LOOKUPS)).alias("found"),
     ).withColumnRenamed("shopId_w", "shopId")
 
 
@@ -78,6 +80,25 @@ def order_detail_store(spark: SparkSession, base: str) -> DataFrame:
     return latest_per_line(order_detail_rows(spark, base))
 
 
+def complete_lines(stored: DataFrame, versions: dict[str, DataFrame]) -> DataFrame:
+    """Look up again what was unknown when a stored line arrived, with the dimensions as they stand now.
+
+    ``stored`` has the order-detail columns, ``pos``, ``found`` and
+    ``repaired``. A line with a miss takes its new values, and is marked as
+    repaired, if no lookup finds less than before and one finds more. All other
+    lines stay as they are, so nothing is lost and a second run changes nothing.
+    """
+    now = F.struct(F.lit(2 ** 63 - 1).alias("file"), F.lit(2 ** 63 - 1).alias("offset"), F.lit(2 ** 31 - 1).alias("row"))
+    complete = F.forall("found", lambda hit: hit)
+    line = [c for c, _ in ORDER_GOODS_COLUMNS]
+    again = widen_order_lines(stored.where(~complete).select(*line, F.struct(*stored.columns).alias("old"), now.alias("pos")), versions)
+    kept = F.forall(F.zip_with("old.found", "found", lambda before, after: ~before | after), lambda hit: hit)
+    more = kept & (F.col("found") != F.col("old.found"))
+    new = {c: F.col(c) for c in (*ORDER_DETAIL_COLUMNS, "found")} | {"repaired": F.lit(True)}
+    return stored.where(complete).unionByName(again.select(
+        *[F.when(more, new[c]).otherwise(F.col(f"old.{c}")).alias(c) if c in new else F.col(f"old.{c}").alias(c) for c in stored.columns]))
+
+
 def sales_by_category_region(spark: SparkSession, base: str) -> DataFrame:
     """Lines, quantity and amount of stored order lines per top category and shop region."""
     return (order_detail_store(spark, base).groupBy("goodsFirstCatName", "regionName")

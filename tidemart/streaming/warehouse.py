@@ -32,7 +32,8 @@ from ..operators.events import parse_access_log, parse_cart_events, parse_commen
 from ..plans.carts import CART_DIMS, widen_carts
 from ..plans.clicks import widen_clicks
 from ..plans.goods import GOODS_DIMS, goods_changes, widen_goods
-from ..plans.order_detail import ORDER_DETAIL_DIMS, widen_order_lines
+from ..plans.inputs import position_versions
+from ..plans.order_detail import ORDER_DETAIL_DIMS, complete_lines, order_detail_rows, widen_order_lines
 from ..plans.orders import typed_order_goods, typed_orders
 from ..plans.reviews import REVIEW_FIELDS
 from ..functions.times import normalize_epoch_time
@@ -53,6 +54,11 @@ WIDE_TOPICS = {"orders_typed": ("dwd_order", "changes"), "order_detail_wide": ("
 OUTPUTS = ["dimension_sync", "order_detail_store", *WIDE_TOPICS]
 
 
+def stored_lines(detail: DataFrame) -> DataFrame:
+    """Widened order lines as the keyed table holds them: with the mark that :func:`complete_lines` sets."""
+    return detail.select(*ORDER_DETAIL_COLUMNS, "pos", "found", F.lit(False).alias("repaired"))
+
+
 class Warehouse:
     """Locations and shared state of one warehouse deployment.
 
@@ -118,6 +124,16 @@ class Warehouse:
         if batch >= 0:
             self.lines.merge(upto=batch)
 
+    def repair(self) -> None:
+        """Complete stored order lines whose product, shop, category or region has become known since they arrived.
+
+        The new rows are published with the table's next version, so this waits for a change batch after the last one.
+        """
+        batch, _ = self.marks["changes"].read()
+        with self.reading():
+            versions = {dim: dimensions.position_versions(self.entries(dim, batch)) for dim in ORDER_DETAIL_DIMS}
+            self.lines.merge(batch, lambda stored: complete_lines(stored, versions))
+
     # -- change topic ----------------------------------------------------
     def change_batch(self, batch: DataFrame, batch_id: int) -> None:
         done, newest = self.marks["changes"].read()
@@ -153,7 +169,7 @@ class Warehouse:
             detail = widen_order_lines(accepted, {d: dimensions.position_versions(ordered[d]) for d in ORDER_DETAIL_DIMS}
                                        ).persist(StorageLevel.MEMORY_AND_DISK)
             self.publish("order_detail_wide", detail, ORDER_DETAIL_COLUMNS, batch_id)
-            self.lines.append(detail.select(*ORDER_DETAIL_COLUMNS, "pos"), batch_id)
+            self.lines.append(stored_lines(detail), batch_id)
             # 4. Goods.
             goods = goods_changes(changes)
             wide = widen_goods(goods.where(F.col("reason").isNull()), {d: dimensions.position_versions(entries[d]) for d in GOODS_DIMS})
@@ -270,7 +286,7 @@ class Warehouse:
         return out
 
     def order_detail_store(self) -> DataFrame:
-        return self.lines.latest(self.marks["changes"].read()[0]).drop("pos")
+        return self.lines.latest(self.marks["changes"].read()[0]).select(*ORDER_DETAIL_COLUMNS)
 
     def stored_tables(self) -> DataFrame:
         """Per stored table, the rows that a reader finds and the rows that its files hold."""
@@ -371,6 +387,15 @@ def publish_wide_topics(spark: SparkSession, base: str, sources: Connector | Non
     return reduce(DataFrame.unionByName, parts)
 
 
+def order_detail_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Store every order line as it was widened, complete the table, and return it with the mark ``repaired``."""
+    table = storage.KeyedTable(spark, f"{scratch_dir(spark, 'order-detail-repair')}/table", "ogId")
+    table.append(stored_lines(order_detail_rows(spark, base)), 0)
+    versions = position_versions(spark, base, ORDER_DETAIL_DIMS)
+    table.merge(change=lambda stored: complete_lines(stored, versions))
+    return table.latest().select(*ORDER_DETAIL_COLUMNS, "repaired")
+
+
 def order_detail_fanout(spark: SparkSession, base: str, out: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
     """Per ogId: rows published to the order-detail topic and whether the keyed table holds it.
