@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from tidemart.llm import exact_dedup, repeated_spans, simhash
-from tidemart.llm.components import connected_components
+from tidemart.operators.components import connected_components
 from tidemart.llm.suffix_index import suffix_order
 
 SCHEMA = "doc_id long, text string, print string, _text int"  # extra columns whose names clash with inner ones
