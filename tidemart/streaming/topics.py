@@ -46,7 +46,7 @@ def read_text_topic(spark: SparkSession, base: str, topic: str = "access_log", s
     schema = "msgPartition int, msgOffset bigint, msgTime timestamp, value string"
     if not storage.exists(spark, out):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out)
+    return spark.read.schema(schema).parquet(out).drop("batch_id")
 
 
 def replay_text_topic(spark: SparkSession, base: str) -> DataFrame:
