@@ -46,17 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting is an error, because a machine-local folder would not survive
     the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    present = context._jsc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or (present.get() if present.isPresent() else None)
     if not root:
-        jdir = spark.sparkContext._jsc.getCheckpointDir()
-        root = jdir.get() if jdir.isPresent() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="tidemart-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not present.isPresent():
+        context.setCheckpointDir(root)
     return root
 
 
