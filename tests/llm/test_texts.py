@@ -219,3 +219,33 @@ def test_best_branch(spark):
     made = chat_format.format_conversations(spark.createDataFrame(
         rows, "tree long, node long, parent long, role string, text string, score double"), branches=2)
     assert [(r.tree, r.leaf) for r in made.orderBy("rank").collect()] == [(1, 4), (1, 2)]
+
+
+def test_branches_equal_those_found_one_by_one(spark):
+    # Made-up trees: a long thread with a reply to every message, random trees, a circle with a tail, a lost parent.
+    dice = random.Random(3)
+    parents = {(1, i): i - 1 if i else None for i in range(37)} | {(1, 100 + i): i for i in range(37)}
+    parents |= {(t, i): dice.randrange(i) if i else None for t in range(2, 8) for i in range(12)}
+    parents |= {(8, 1): 2, (8, 2): 1, (8, 3): 2, (8, 4): None, (8, 5): 77, (None, 1): None, (None, 2): 1}
+    scores = {key: dice.choice([None, 0.25, 0.5, 1.0]) for key in parents}
+    wanted = {}
+    for tree in {t for t, _ in parents}:
+        nodes = {n for t, n in parents if t == tree}
+        ranked = []
+        for leaf in nodes - {parents[tree, n] for n in nodes}:
+            path = [leaf]
+            while parents[tree, path[-1]] in nodes and len(path) <= len(nodes):
+                path.append(parents[tree, path[-1]])
+            if len(path) <= len(nodes):
+                ranked.append((-sum(scores[tree, n] or 0.0 for n in path) / len(path), leaf, path[::-1]))
+        wanted |= {(tree, rank): (leaf, [f"m{n}" for n in path]) for rank, (_, leaf, path) in enumerate(sorted(ranked)[:3], 1)}
+    made = chat_format.format_conversations(spark.createDataFrame(
+        [(t, n, p, "user", f"m{n}", scores[t, n], "extra") for (t, n), p in parents.items()],
+        "tree long, node long, parent long, role string, text string, score double, leaf string"), branches=3)
+    got = made.select("tree", "rank", "leaf", chat_format.read_turns(F.col("formatted")).alias("turns")).collect()
+    assert {(r.tree, r["rank"]): (r.leaf, [t.text for t in r.turns]) for r in got} == wanted
+
+
+def test_no_messages(spark):
+    empty = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    assert chat_format.formatted_digest(empty).collect() == []

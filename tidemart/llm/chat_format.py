@@ -1,9 +1,9 @@
 """Reply trees turned into formatted conversations, one per chosen branch.
 
-A message names its parent. Self-joins that double their reach each time list
-the messages of every path from a first message to a last reply, so a thread
-of a thousand turns takes ten joins. The best branches of each tree are then
-written as one string each:
+A message names its parent. Self-joins that double their reach each time follow
+every path from a last reply to its first message and add up its scores, so a
+thread of a thousand turns takes ten joins. The messages of the best branches
+are then listed by the same joins and written as one string per branch:
 
     <|turn|>role<|says|>text<|end|>
 
@@ -31,29 +31,43 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(\\?)", "$1")
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """``tree, leaf, node, above``: the messages between each last reply and the first message.
+def climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Self-joins that double their reach: what stands above each message, and what its branch scores.
 
-    ``above`` counts the steps from the leaf up. ``messages`` has ``tree,
-    node, parent``; a parent that doesn't exist makes a first message.
-    Messages whose parents form a circle have no first message and are left out.
-    ``tree`` must not be null.
+    ``nodes`` has ``tree, node, parent, score``. The first result lists steps:
+    in the table at place k, ``up`` stands 2**k messages above ``node``. The
+    second has ``tree, leaf, mean``, the mean score from each last reply up to
+    its first message. A parent that doesn't exist makes a first message.
+    Messages whose parents form a circle have no first message and are left
+    out. ``tree`` must not be null.
+
+    Each join holds one row per message, however many branches pass through it.
     """
-    nodes = saved(messages.select("tree", "node", "parent"))
-    parents = nodes.select("tree", F.col("node").alias("parent"))
-    up = saved(nodes.join(parents, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("up")))
-    leaves = nodes.join(up.select("tree", F.col("up").alias("node")), ["tree", "node"], "left_anti")
-    paths = saved(leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("above")))
-    first = nodes.join(up, ["tree", "node"], "left_anti").select("tree", "node")
-    longest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    step, jump = 1, up
-    while step < longest and not jump.isEmpty():
-        more = paths.join(jump, ["tree", "node"]).select("tree", "leaf", F.col("up").alias("node"), F.col("above") + step)
+    parents = nodes.select("tree", F.col("node").alias("parent"), F.col("node").alias("up"))
+    runs = saved(nodes.join(parents, ["tree", "parent"], "left")
+                 .select("tree", "node", "up", F.col("score").alias("total"), F.lit(1).cast("long").alias("turns")))
+    leaves = runs.select("tree", "node").join(runs.select("tree", F.col("up").alias("node")), ["tree", "node"], "left_anti")
+    longest = runs.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    steps: list[DataFrame] = []
+    while 1 << len(steps) < longest:
+        steps.append(runs.where("up is not null").select("tree", "node", "up"))
+        above = runs.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
+                            F.col("total").alias("more"), F.col("turns").alias("more_turns"))
+        runs = saved(runs.join(above, ["tree", "up"], "left").select(
+            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
+            (F.col("turns") + F.coalesce("more_turns", F.lit(0))).alias("turns")))
+    means = runs.where("up is null").join(leaves, ["tree", "node"])
+    return steps, means.select("tree", F.col("node").alias("leaf"), (F.col("total") / F.col("turns")).alias("mean"))
+
+
+def reply_paths(leaves: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    """The rows of ``leaves`` (``tree, leaf, rank``) for every ``node`` on their paths, ``above`` steps up from the leaf."""
+    paths = leaves.select("tree", "leaf", "rank", F.col("leaf").alias("node"), F.lit(0).cast("long").alias("above"))
+    for k, step in enumerate(steps):
+        more = paths.join(step, ["tree", "node"]).select(
+            "tree", "leaf", "rank", F.col("up").alias("node"), (F.col("above") + (1 << k)).alias("above"))
         paths = saved(paths.union(more))
-        jump = saved(jump.join(jump.select("tree", F.col("node").alias("up"), F.col("up").alias("next")), ["tree", "up"])
-                     .select("tree", "node", F.col("next").alias("up")))
-        step *= 2
-    return paths.join(paths.join(first, ["tree", "node"]).select("tree", "leaf").distinct(), ["tree", "leaf"])
+    return paths
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str = "assistant") -> DataFrame:
@@ -68,14 +82,12 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
     """
     # Joins never match a null, but they match structs that hold one.
     messages = saved(messages.select(F.struct("tree").alias("tree"), "node", "parent", "role", "text", "score"))
-    paths = reply_paths(messages)
-    scored = paths.join(messages.select("tree", "node", F.coalesce("score", F.lit(0.0)).alias("score")), ["tree", "node"])
+    steps, scored = climb(messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score")))
     best = Window.partitionBy("tree").orderBy(F.desc("mean"), "leaf")
-    chosen = (scored.groupBy("tree", "leaf").agg(F.avg("score").alias("mean"))
-              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches))
+    chosen = saved(scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches))
     head = F.concat(F.lit(TURN), escape(F.coalesce("role", F.lit(""))), F.lit(SAYS))
     said = escape(F.coalesce("text", F.lit("")))
-    turns = (paths.join(chosen, ["tree", "leaf"]).join(messages, ["tree", "node"])
+    turns = (reply_paths(chosen, steps).join(messages, ["tree", "node"])
              .select("tree", "leaf", "rank", "above", "role", head.alias("head"), said.alias("said"))
              .withColumn("length", F.length("head") + F.length("said") + len(END)))
     so_far = Window.partitionBy("tree", "leaf").orderBy(F.desc("above"))
