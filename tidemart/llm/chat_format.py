@@ -41,22 +41,25 @@ def climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     Messages whose parents form a circle have no first message and are left
     out. ``tree`` must not be null.
 
-    Each join holds one row per message, however many branches pass through it.
+    Each join gives a row only for messages that haven't reached their first
+    message yet, however many branches pass through them.
     """
     parents = nodes.select("tree", F.col("node").alias("parent"), F.col("node").alias("up"))
     runs = saved(nodes.join(parents, ["tree", "parent"], "left")
                  .select("tree", "node", "up", F.col("score").alias("total"), F.lit(1).cast("long").alias("turns")))
     leaves = runs.select("tree", "node").join(runs.select("tree", F.col("up").alias("node")), ["tree", "node"], "left_anti")
     longest = runs.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    arrived, climbing = runs.where("up is null"), runs.where("up is not null")
     steps: list[DataFrame] = []
-    while 1 << len(steps) < longest:
-        steps.append(runs.where("up is not null").select("tree", "node", "up"))
-        above = runs.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
-                            F.col("total").alias("more"), F.col("turns").alias("more_turns"))
-        runs = saved(runs.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("turns") + F.coalesce("more_turns", F.lit(0))).alias("turns")))
-    means = runs.where("up is null").join(leaves, ["tree", "node"])
+    while 1 << len(steps) < longest and not climbing.isEmpty():
+        steps.append(climbing.select("tree", "node", "up"))
+        above = arrived.union(climbing).select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
+                                               F.col("total").alias("more"), F.col("turns").alias("more_turns"))
+        runs = saved(climbing.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("turns") + F.col("more_turns")).alias("turns")))
+        arrived, climbing = arrived.union(runs.where("up is null")), runs.where("up is not null")
+    means = arrived.join(leaves, ["tree", "node"])
     return steps, means.select("tree", F.col("node").alias("leaf"), (F.col("total") / F.col("turns")).alias("mean"))
 
 
