@@ -70,3 +70,20 @@ def test_asof_lookups_match_brute_force(spark):
         visible = [c for c in changes if c[2] <= t]
         return brute_state(source, visible).get("1", "")
     assert [r.n for r in got] == [brute(t) for t in times]
+
+
+def test_lookups_of_an_often_changed_key_try_few_versions(spark):
+    changes = [change(10 * n, "update", "1", f"v{n}", time=1000 * n) for n in range(1, 301)]
+    src = spark.createDataFrame([(1, 0, "v0", 1), (2, 0, "other", 1)], "catId bigint, parentId bigint, catName string, cat_level int")
+    entries = dimensions.entries(src, spark.createDataFrame(changes, ENV_SCHEMA), "goods_cats")
+    by_position, by_time = dimensions.position_versions(entries), dimensions.time_versions(entries)
+    for versions in (by_position, by_time):
+        assert versions.groupBy("dimKey", "block").count().agg(F.max("count")).first()[0] == dimensions.VERSIONS_PER_BLOCK
+    # Before, at and after every change; key 2 never changes, and no key finds nothing.
+    facts = spark.createDataFrame([(key, p) for key in ("1", "2", None) for p in range(1, 3020)], "key string, p bigint").withColumn(
+        "pos", F.struct(F.lit(1).cast("bigint").alias("file"), F.col("p").alias("offset"), F.lit(0).alias("row")))
+    name = found_or("x", "catName", "").alias("n")
+    for r in lookup_at_position(facts, by_position, F.col("key"), F.col("pos"), "x", ["catName"]).select("key", "p", name).collect():
+        assert r.n == {"1": f"v{min((r.p - 1) // 10, 300)}", "2": "other", None: ""}[r.key]
+    for r in lookup_at_time(facts, by_time, F.col("key"), F.col("p") * 100, "x", ["catName"]).select("key", "p", name).collect():
+        assert r.n == {"1": f"v{min(r.p // 10, 300)}", "2": "other", None: ""}[r.key]
