@@ -33,6 +33,13 @@ def test_ip_to_number_matches_brute_force(spark):
             assert row.d is None
 
 
+def test_addresses_and_log_times_are_matched_once(spark):
+    texts = spark.range(1).select(F.col("id").cast("string").alias("t"))
+    for value in (ip_to_number, normalize_log_time):
+        plan = texts.select(value(F.col("t")).alias("v"))._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert plan.count("rlike") + plan.count("regexp_extract") == 1, plan
+
+
 # Expected splits of location labels: (label, click province, cart province, city).
 LABELS = [
     ("广东省深圳市", "广东省", "广东省", "深圳市"),
@@ -64,6 +71,9 @@ def test_log_time_ignores_zone_and_uses_24_hours(spark):
              ("01/Mar/2026:00:00:01 +0800", "2026-03-01 00:00:01"),
              ("30/Feb/2026:10:00:00 +0800", None),
              ("05/sep/2010:11:27:50 +0200", None),
+             ("05/Sep/2010:24:27:50 +0200", None),
+             ("00/Sep/2010:11:27:50 +0200", None),
+             ("05/Sep/2010:11:27:50", "2010-09-05 11:27:50"),
              ("garbage", None), ("", None)]
     df = spark.createDataFrame(cases, "t string, want string")
     for row in df.select("want", normalize_log_time(F.col("t")).alias("got")).collect():
