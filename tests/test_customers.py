@@ -101,3 +101,17 @@ def test_repair_equals_lookups_in_current_dimensions(spark, data_dir):
                 x[name] if x is not None else "" for x, name in ((product, "goodsName"), (shop, "shopName"), (region, "orgName"), (first, "catName")))
         else:
             assert [got[c] for c in columns] == [row[c] for c in columns]
+
+
+def test_orders_are_read_once_to_link_accounts(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    kind = "userId bigint, userPhone string, userAddress string"
+    orders = spark.createDataFrame([(1, "555", "a"), (2, "555", "b"), (3, None, "c")], kind).mapInArrow(counted, kind)
+    assert sorted(map(tuple, customers.linked_accounts(orders).collect())) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
+    assert read.value == 3

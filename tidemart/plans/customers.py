@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.components import connected_components
+from ..session import checkpointed
 from .carts import cart_events
 from .inputs import envelopes
 from .order_detail import order_detail_rows
@@ -65,8 +66,10 @@ def linked_accounts(orders: DataFrame) -> DataFrame:
 
     Every user of a phone or address is linked to the smallest one, so a value
     that very many share costs a row for each and no pairs. Groups grow along
-    chains of any length.
+    chains of any length. ``orders`` are read once, and their distinct contacts kept in the checkpoint folder.
     """
+    orders = checkpointed(orders.select("userId", "userPhone", "userAddress").distinct())
+
     def shared(column: str) -> DataFrame:
         return orders.select("userId", F.lit(column).alias("kind"), F.btrim(column).alias("value"))
 
