@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tidemart.plans.order_detail import order_detail_store
 from tidemart.streaming import storage
 from tidemart.streaming.compaction import needed_entries, order_detail_store_compaction
-from tidemart.streaming.warehouse import LiveWarehouse, Warehouse
+from tidemart.streaming.warehouse import LARGE_BATCH, LiveWarehouse, Warehouse
 
 TABLES = ("goods", "shops", "goods_cats", "shop_cats", "org", "ip_ranges",
           "change_messages", "access_log", "cart_messages", "review_messages")
@@ -141,3 +141,14 @@ def test_dimension_history_keeps_what_lookups_need(spark):
         "dimension string, dimKey string, pos struct<file: int>, executeTime bigint, deleted boolean")
     for left in (needed_entries(history, 50), needed_entries(needed_entries(history, 50), 50)):
         assert sorted((r.dimKey, r.pos.file) for r in left.collect()) == [("a", 2), ("a", 3), ("b", 4), ("c", 0), ("c", 5)]
+
+
+def test_a_large_batch_from_one_file_keeps_every_core_busy(spark, data_dir, tmp_path):
+    line = '- 198.51.100.9 - [01/Mar/2026:12:00:00 +0800] "GET /made-up HTTP/2.0" 200 - "-" "-"'  # made up for the test
+    house = Warehouse(spark, data_dir, str(tmp_path / "out"), str(tmp_path / "state"))
+    for batch_id, size in enumerate((LARGE_BATCH, 100)):
+        house.click_batch(spark.range(0, size, 1, 1).select(
+            F.lit(0).alias("msgPartition"), F.col("id").alias("msgOffset"), F.current_timestamp().alias("msgTime"), F.lit(line).alias("line")), batch_id)
+    files = [len(list((tmp_path / "out" / "dwd_click_log" / f"batch_id={n}").glob("*.parquet"))) for n in range(2)]
+    assert files == [spark.sparkContext.defaultParallelism, 1]
+    assert house.table("click_log_wide").count() == LARGE_BATCH + 100
